@@ -69,3 +69,14 @@ def iso_timestamp(ts: Column, zone: str = "America/New_York") -> Column:
     hh = F.lpad((magnitude / 3600).cast("int").cast("string"), 2, "0")
     mm = F.lpad(((magnitude % 3600) / 60).cast("int").cast("string"), 2, "0")
     return F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS"), sign, hh, F.lit(":"), mm)
+
+
+def hour_start(ts: Column) -> Column:
+    """The wall-clock hour holding ts, as timestamp_ntz, without any zone conversion."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
+
+
+def wall_date(ts: Column) -> Column:
+    """Calendar date of a wall-clock timestamp."""
+    return F.make_date(F.year(ts), F.month(ts), F.dayofmonth(ts))
