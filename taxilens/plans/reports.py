@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.operators import joins, reports, scoring, spatial, trips as trip_ops
+from taxilens.operators import joins, relations, reports, scoring, spatial, trips as trip_ops
 from taxilens.plans.common import enriched, joined_trips, zone_table
 from taxilens.settings import work_path
 from taxilens.sources import tables
@@ -188,3 +188,17 @@ def zone_distances(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("pickup_longitude").isNotNull() & F.col("pickup_latitude").isNotNull()).distinct()
     return spatial.zone_distances(points, zone_table(spark, data_dir),
                                   "pickup_longitude", "pickup_latitude", radius=0.01)
+
+
+# ---- shape relations
+
+def zone_touches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relations.zone_touches(zone_table(spark, data_dir))
+
+
+def zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relations.zone_overlaps(zone_table(spark, data_dir))
+
+
+def trip_crosses_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relations.trips_crossing_zones(tables.trips(spark, data_dir), zone_table(spark, data_dir))
