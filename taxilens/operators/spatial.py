@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from taxilens.functions.boroughs import UNKNOWN_BOROUGH, borough_code
 
 #: Default band height in degrees of latitude.
-BAND_HEIGHT = 0.005
+BAND_HEIGHT = 0.001
 #: Largest band index (in band-edge entries) that is broadcast to every executor.
 MAX_BROADCAST_EDGES = 2_000_000
 
@@ -80,6 +80,34 @@ def band_of(lat: Column, band_height: float = BAND_HEIGHT) -> Column:
     return F.floor(lat / F.lit(band_height)).cast("long")
 
 
+def _ring_edges(ring: Column) -> Column:
+    steps = F.when(F.size(ring) >= 2, F.sequence(F.lit(0), F.size(ring) - 2)).otherwise(
+        F.array().cast("array<int>"))
+    return F.transform(steps, lambda i: F.struct(
+        ring[i][0].alias("x1"), ring[i][1].alias("y1"), ring[i + 1][0].alias("x2"), ring[i + 1][1].alias("y2")))
+
+
+def edge_array(parts: Column) -> Column:
+    """All ring edges of a zone as array<struct<x1, y1, x2, y2>>."""
+    return F.flatten(F.transform(parts, lambda rings: F.flatten(F.transform(rings, _ring_edges))))
+
+
+def zone_outlines(zone: DataFrame) -> DataFrame:
+    """Per zone: priority, borough number, edge array and bounding box (no shuffle but the rank)."""
+    ranked = zone_priority(zone).select("zone_id", "priority")
+    shaped = zone.select(
+        "zone_id", borough_code(F.col("borough")).alias("borough_num"),
+        edge_array(F.col("parts")).alias("edges")).where(F.size("edges") > 0)
+    e = F.col("edges")
+    boxed = shaped.select(
+        "*",
+        F.array_min(F.transform(e, lambda d: F.least(d["x1"], d["x2"]))).alias("minx"),
+        F.array_min(F.transform(e, lambda d: F.least(d["y1"], d["y2"]))).alias("miny"),
+        F.array_max(F.transform(e, lambda d: F.greatest(d["x1"], d["x2"]))).alias("maxx"),
+        F.array_max(F.transform(e, lambda d: F.greatest(d["y1"], d["y2"]))).alias("maxy"))
+    return boxed.join(ranked, "zone_id")
+
+
 def band_index(zone: DataFrame, band_height: float = BAND_HEIGHT, pad: float = 0.0) -> DataFrame:
     """One row per latitude band: ``band`` and ``zones``, an array of structs
 
@@ -87,21 +115,16 @@ def band_index(zone: DataFrame, band_height: float = BAND_HEIGHT, pad: float = 0
     priority, where ``edges`` are the zone's edges whose latitude range, padded
     by ``pad``, meets the band, and the box is the zone's whole bounding box.
     """
-    ranked = zone_priority(zone).select(
-        "zone_id", "priority", borough_code(F.col("borough")).alias("borough_num"))
-    edges = zone_edges(zone)
-    boxes = edges.groupBy("zone_id").agg(
-        F.min(F.least("x1", "x2")).alias("minx"), F.max(F.greatest("x1", "x2")).alias("maxx"),
-        F.min(F.least("y1", "y2")).alias("miny"), F.max(F.greatest("y1", "y2")).alias("maxy"))
-    banded = edges.select(
-        "zone_id", "x1", "y1", "x2", "y2",
-        F.explode(F.sequence(band_of(F.least("y1", "y2") - pad, band_height),
-                             band_of(F.greatest("y1", "y2") + pad, band_height))).alias("band"))
-    per_zone = banded.groupBy("band", "zone_id").agg(
-        F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
-    entries = per_zone.join(ranked, "zone_id").join(boxes, "zone_id")
-    return entries.groupBy("band").agg(F.sort_array(F.collect_list(F.struct(
-        "priority", "zone_id", "borough_num", "minx", "miny", "maxx", "maxy", "edges"))).alias("zones"))
+    outlines = zone_outlines(zone)
+    per_band = outlines.select(
+        "*", F.explode(F.sequence(band_of(F.col("miny") - pad, band_height),
+                                  band_of(F.col("maxy") + pad, band_height))).alias("band"))
+    b = F.col("band")
+    entry = F.struct(
+        "priority", "zone_id", "borough_num", "minx", "miny", "maxx", "maxy",
+        F.filter("edges", lambda d: (band_of(F.least(d["y1"], d["y2"]) - pad, band_height) <= b)
+                 & (band_of(F.greatest(d["y1"], d["y2"]) + pad, band_height) >= b)).alias("edges"))
+    return per_band.groupBy("band").agg(F.sort_array(F.collect_list(entry)).alias("zones"))
 
 
 def _index_for_join(index: DataFrame, max_broadcast_edges: int) -> DataFrame:
@@ -114,8 +137,13 @@ def _index_for_join(index: DataFrame, max_broadcast_edges: int) -> DataFrame:
 
 def prepare_index(zone: DataFrame, band_height: float = BAND_HEIGHT, pad: float = 0.0,
                   max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> tuple[DataFrame, float]:
-    """Band index ready to join, with its band height."""
-    return _index_for_join(band_index(zone, band_height, pad), max_broadcast_edges), band_height
+    """Band index ready to join, with its band height.
+
+    The index is built once and checkpointed to the shared checkpoint folder,
+    so the size check and every lookup read the same small files.
+    """
+    index = band_index(zone, band_height, pad).checkpoint(eager=True)
+    return _index_for_join(index, max_broadcast_edges), band_height
 
 
 # ---------------------------------------------------------------- predicates
@@ -143,16 +171,27 @@ def odd_crossings(edges: Column, x: Column, y: Column) -> Column:
     return (F.size(F.filter(edges, lambda e: _crosses_ray(e, x, y))) % 2) == 1
 
 
+ON_EDGE = -(1 << 30)
+
+
+def crossing_state(edges: Column, x: Column, y: Column) -> Column:
+    """One pass over the edges: the ray-crossing count, or a negative value if (x, y) is on an edge."""
+    return F.aggregate(edges, F.lit(0), lambda acc, e: F.when(on_segment(e, x, y), F.lit(ON_EDGE)).otherwise(
+        acc + F.when(_crosses_ray(e, x, y), F.lit(1)).otherwise(F.lit(0))))
+
+
 def strictly_inside(z: Column, x: Column, y: Column) -> Column:
     """Is (x, y) in the interior of band entry z (even-odd rule, boundary excluded)?"""
     in_box = (x > z["minx"]) & (x < z["maxx"]) & (y > z["miny"]) & (y < z["maxy"])
-    return in_box & ~on_boundary(z["edges"], x, y) & odd_crossings(z["edges"], x, y)
+    state = crossing_state(z["edges"], x, y)
+    return in_box & (state > 0) & (state % 2 == 1)
 
 
 def meets(z: Column, x: Column, y: Column) -> Column:
     """Does (x, y) lie inside band entry z or on its boundary?"""
     in_box = (x >= z["minx"]) & (x <= z["maxx"]) & (y >= z["miny"]) & (y <= z["maxy"])
-    return in_box & (on_boundary(z["edges"], x, y) | odd_crossings(z["edges"], x, y))
+    state = crossing_state(z["edges"], x, y)
+    return in_box & ((state < 0) | (state % 2 == 1))
 
 
 def segment_distance(e: Column, x: Column, y: Column) -> Column:

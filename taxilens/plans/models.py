@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.operators import hotspots, regression, reports, rides, scoring
-from taxilens.plans.common import enriched, zone_table
+from taxilens.plans.common import enriched, staged_enriched, zone_table
 from taxilens.settings import work_path
 from taxilens.sources import tables
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.trip_scores(enriched(spark, data_dir))
+    """Scored trips; the fact table feeds both the group table and the join, so it is staged once."""
+    return scoring.trip_scores(staged_enriched(spark, data_dir))
 
 
 def _fit_and_save(spark: SparkSession, data_dir: str, label: str) -> PipelineModel:
