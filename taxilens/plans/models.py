@@ -156,3 +156,36 @@ def hotspot_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         rows.unpersist()
     return out.orderBy("k", "cluster")
+
+
+# ---- reference SQL (DuckDB)
+
+ADDRESS_GEOCODE_SQL = """
+WITH k AS (SELECT DISTINCT lower(regexp_replace(a, '^\\s+|\\s+$', '', 'g')) AS address_key
+           FROM (SELECT pickup_address AS a FROM ride_requests UNION ALL SELECT dropoff_address FROM ride_requests)
+           WHERE a IS NOT NULL AND lower(regexp_replace(a, '^\\s+|\\s+$', '', 'g')) <> ''),
+g AS (SELECT lower(regexp_replace(address, '^\\s+|\\s+$', '', 'g')) AS address_key,
+             arg_min(struct_pack(latitude := latitude, longitude := longitude),
+                     struct_pack(no_rank := rank IS NULL, rank := rank, latitude := latitude, longitude := longitude)) AS b
+      FROM gazetteer WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1)
+SELECT k.address_key, g.b.latitude AS latitude, g.b.longitude AS longitude, g.b IS NOT NULL AS matched
+FROM k LEFT JOIN g USING (address_key)
+"""
+
+_FENCED = """(SELECT pickup_longitude AS x, pickup_latitude AS y, dropoff_longitude AS z FROM trips
+              WHERE pickup_latitude > 40.70 AND pickup_latitude < 40.86 AND pickup_longitude > -74.02
+                AND pickup_longitude < -73.93 AND dropoff_longitude IS NOT NULL)"""
+_NEAREST = """(SELECT *, list_min([struct_pack(d := (x + 73.99) ** 2 + (y - 40.75) ** 2 + (z + 73.98) ** 2, c := 0),
+                                  struct_pack(d := (x + 73.96) ** 2 + (y - 40.79) ** 2 + (z + 73.95) ** 2, c := 1),
+                                  struct_pack(d := (x + 74.00) ** 2 + (y - 40.72) ** 2 + (z + 73.90) ** 2, c := 2)]) AS n
+               FROM """ + _FENCED + ")"
+
+HOTSPOT_COST_SQL = "SELECT count(*) AS rows, coalesce(sum(n.d), 0) AS cost FROM " + _NEAREST
+
+HOTSPOT_CENTERS_SQL = """
+SELECT c.cluster, c.center_longitude, c.center_latitude, count(a.x) AS size,
+       avg(a.x) AS mean_longitude, avg(a.y) AS mean_latitude
+FROM (VALUES (0, -73.99, 40.75), (1, -73.96, 40.79), (2, -74.00, 40.72)) c(cluster, center_longitude, center_latitude)
+LEFT JOIN """ + _NEAREST + """ a ON a.n.c = c.cluster
+GROUP BY ALL
+"""

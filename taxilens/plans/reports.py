@@ -202,3 +202,112 @@ def zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_crosses_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.trips_crossing_zones(tables.trips(spark, data_dir), zone_table(spark, data_dir))
+
+
+# ---- reference SQL (DuckDB) for the reports that need no zone geometry
+
+STAGE_PREVIEW_SQL = """
+SELECT * FROM (
+  SELECT t.medallion, t.hack_license, t.vendor_id, t.pickup_datetime, t.rate_code, t.dropoff_datetime,
+         t.passenger_count, t.trip_time_in_secs, t.trip_distance, t.pickup_longitude, t.pickup_latitude,
+         t.dropoff_longitude, t.dropoff_latitude, f.payment_type, f.fare_amount, f.surcharge, f.mta_tax,
+         f.tip_amount, f.tolls_amount, f.total_amount
+  FROM trips t JOIN fares f ON t.medallion = f.medallion AND t.pickup_datetime = f.pickup_datetime)
+ORDER BY ALL ASC NULLS FIRST LIMIT 20
+"""
+
+ZERO_COORDINATE_FILTER_SQL = """
+SELECT * FROM trips
+WHERE NOT (coalesce(pickup_longitude = 0, false) AND coalesce(pickup_latitude = 0, false)
+           AND coalesce(dropoff_longitude = 0, false) AND coalesce(dropoff_latitude = 0, false))
+"""
+
+TRIP_CALENDAR_LABELS_SQL = """
+SELECT medallion, pickup_datetime, CAST(isodow(pickup_datetime) AS INTEGER) AS day_code,
+       dayname(pickup_datetime) AS day_name,
+       CASE WHEN hour(pickup_datetime) <= 10 THEN 1 WHEN hour(pickup_datetime) <= 16 THEN 2
+            WHEN hour(pickup_datetime) <= 19 THEN 3 ELSE 4 END AS slot_code,
+       CASE WHEN hour(pickup_datetime) <= 10 THEN 'Morning' WHEN hour(pickup_datetime) <= 16 THEN 'Afternoon'
+            WHEN hour(pickup_datetime) <= 19 THEN 'Evening' ELSE 'Night' END AS slot_name
+FROM trips
+"""
+
+FARE_ESTIMATES_SQL = """
+SELECT t.medallion, t.pickup_datetime, t.trip_distance, t.trip_time_in_secs,
+       CASE WHEN t.trip_distance < 1 AND t.trip_time_in_secs < 350 THEN 7.0
+            WHEN t.trip_distance < 1 THEN 8.5 ELSE 15.0 END AS estimated_fare,
+       f.fare_amount
+FROM trips t JOIN fares f ON t.medallion = f.medallion AND t.pickup_datetime = f.pickup_datetime
+WHERE t.trip_distance IS NOT NULL AND t.trip_time_in_secs IS NOT NULL
+"""
+
+FENCED_TRIP_COUNT_SQL = """
+SELECT count(*) AS fenced_trips FROM trips
+WHERE pickup_latitude > 40.70 AND pickup_latitude < 40.86
+  AND pickup_longitude > -74.02 AND pickup_longitude < -73.93
+"""
+
+DRIVER_DAILY_EARNINGS_SQL = """
+SELECT t.hack_license, CAST(t.pickup_datetime AS DATE) AS pickup_date, count(*) AS trips,
+       coalesce(sum(f.fare_amount), 0) AS fares, coalesce(sum(f.tip_amount), 0) AS tips,
+       coalesce(sum(f.total_amount), 0) AS totals,
+       coalesce(sum(greatest(epoch(t.dropoff_datetime) - epoch(t.pickup_datetime), 0) / 3600.0), 0) AS hours
+FROM trips t JOIN fares f ON t.medallion = f.medallion AND t.pickup_datetime = f.pickup_datetime
+GROUP BY ALL
+"""
+
+MEDALLION_DAILY_ACTIVITY_SQL = """
+SELECT medallion, CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips,
+       count(DISTINCT hack_license) AS drivers, min(pickup_datetime) AS first_pickup,
+       max(dropoff_datetime) AS last_dropoff, sum(trip_distance) AS distance
+FROM trips GROUP BY ALL
+"""
+
+FARE_COMPONENT_CHECK_SQL = """
+SELECT medallion, pickup_datetime, load_batch, total_amount, parts_sum, total_amount - parts_sum AS difference
+FROM (SELECT *, coalesce(fare_amount, 0) + coalesce(surcharge, 0) + coalesce(mta_tax, 0)
+              + coalesce(tip_amount, 0) + coalesce(tolls_amount, 0) AS parts_sum FROM fares)
+WHERE total_amount IS NOT NULL AND abs(total_amount - parts_sum) > 0.005
+"""
+
+IMPLIED_SPEED_OUTLIERS_SQL = """
+SELECT medallion, pickup_datetime, trip_distance, seconds, trip_distance / (seconds / 3600.0) AS speed_mph
+FROM (SELECT *, CAST(epoch(dropoff_datetime) - epoch(pickup_datetime) AS BIGINT) AS seconds FROM trips)
+WHERE trip_distance IS NOT NULL AND seconds > 0 AND trip_distance / (seconds / 3600.0) > 100
+"""
+
+UNMATCHED_TRIPS_SQL = """
+SELECT medallion, hack_license, vendor_id, pickup_datetime, dropoff_datetime, trip_distance, load_batch
+FROM trips t WHERE NOT EXISTS (
+  SELECT 1 FROM fares f WHERE f.medallion = t.medallion AND f.pickup_datetime = t.pickup_datetime)
+"""
+
+UNMATCHED_FARES_SQL = """
+SELECT medallion, hack_license, pickup_datetime, payment_type, total_amount, load_batch
+FROM fares f WHERE NOT EXISTS (
+  SELECT 1 FROM trips t WHERE f.medallion = t.medallion AND f.pickup_datetime = t.pickup_datetime)
+"""
+
+DUPLICATE_JOIN_KEYS_SQL = """
+WITH t AS (SELECT medallion, pickup_datetime, count(*) AS n FROM trips GROUP BY ALL),
+     f AS (SELECT medallion, pickup_datetime, count(*) AS n FROM fares GROUP BY ALL)
+SELECT coalesce(t.medallion, f.medallion) AS medallion, coalesce(t.pickup_datetime, f.pickup_datetime) AS pickup_datetime,
+       coalesce(t.n, 0) AS trip_rows, coalesce(f.n, 0) AS fare_rows, coalesce(t.n, 0) * coalesce(f.n, 0) AS joined_rows
+FROM t FULL JOIN f ON t.medallion = f.medallion AND t.pickup_datetime = f.pickup_datetime
+WHERE coalesce(t.n, 0) > 1 OR coalesce(f.n, 0) > 1
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT load_batch, count(*) AS rows,
+       count(*) FILTER (WHERE NOT (year(pickup_datetime) = 2015 AND month(pickup_datetime) = 3)
+                        OR load_batch > day(pickup_datetime)) AS late_rows,
+       CAST(max(load_batch - day(pickup_datetime)) FILTER (WHERE load_batch - day(pickup_datetime) > 0) AS INTEGER)
+         AS max_delay_days
+FROM trips GROUP BY load_batch
+"""
+
+APPROX_HEAVY_MEDALLIONS_SQL = """
+SELECT medallion, trips, trips / sum(trips) OVER () AS share
+FROM (SELECT medallion, count(*) AS trips FROM trips GROUP BY medallion)
+QUALIFY trips / sum(trips) OVER () >= 0.01
+"""
