@@ -319,10 +319,10 @@ def heavy_medallions(trips: DataFrame, share: float = 0.01) -> DataFrame:
     """Vehicles holding at least ``share`` of all trip rows.
 
     Counts are combined map-side per vehicle before the shuffle, so a vehicle
-    with a third of all rows costs no more than any other; the total is a
-    window over one row per vehicle (the fleet, not the trips).
+    with a third of all rows costs no more than any other.  The total is a
+    scalar subquery, evaluated once and folded into the filter.
     """
     per = trips.groupBy("medallion").agg(F.count(F.lit(1)).alias("trips"))
-    total = F.sum("trips").over(Window.partitionBy())
+    total = trips.select(F.count(F.lit(1))).scalar()
     return (per.withColumn("share", F.col("trips") / total)
                .where(F.col("share") >= share).select("medallion", "trips", "share"))

@@ -127,12 +127,21 @@ def band_index(zone: DataFrame, band_height: float = BAND_HEIGHT, pad: float = 0
     return per_band.groupBy("band").agg(F.sort_array(F.collect_list(entry)).alias("zones"))
 
 
+def broadcast_if_small(df: DataFrame, weight: Column, limit: int) -> DataFrame:
+    """Hint a broadcast when the summed ``weight`` of the rows is at most ``limit``.
+
+    Used for tables derived from the zones, whose size does not grow with the
+    trips but is not bounded by construction either; above the limit the join
+    stays a shuffle join.
+    """
+    total = df.select(weight.alias("_w")).agg(F.sum("_w")).first()[0] or 0
+    return F.broadcast(df) if total <= limit else df
+
+
 def _index_for_join(index: DataFrame, max_broadcast_edges: int) -> DataFrame:
     """Broadcast the band index when its measured size is under the limit."""
-    entries = index.select(F.aggregate(
-        F.col("zones"), F.lit(0).cast("long"), lambda acc, z: acc + F.size(z["edges"]) + 1).alias("n"))
-    total = entries.agg(F.sum("n")).first()[0] or 0
-    return F.broadcast(index) if total <= max_broadcast_edges else index
+    weight = F.aggregate(F.col("zones"), F.lit(0).cast("long"), lambda acc, z: acc + F.size(z["edges"]) + 1)
+    return broadcast_if_small(index, weight, max_broadcast_edges)
 
 
 def prepare_index(zone: DataFrame, band_height: float = BAND_HEIGHT, pad: float = 0.0,
