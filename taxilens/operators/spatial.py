@@ -227,16 +227,22 @@ def tag_first_zone(df: DataFrame, index: DataFrame, band_height: float, lon: str
 
     The zone is null, and the borough code 6, when no zone contains the point
     or a coordinate is null.  Row count and order of columns are kept.
+
+    The lookup result leaves through a one-row ``inline`` generator: the
+    optimizer does not copy generated columns into later filters and
+    projections, so each point is tested once however often its zone is used.
     """
     tag = zone_col
     joined = _join_band(df, index, band_height, lat, tag)
     x, y = F.col(lon), F.col(lat)
     hits = F.filter(F.col(f"_zones_{tag}"), lambda z: strictly_inside(z, x, y))
     first = F.try_element_at(hits, F.lit(1))
-    out = joined.withColumn(zone_col, first["zone_id"])
+    hit = f"_hit_{tag}"
+    out = joined.select(*df.columns, F.inline(F.array(F.struct(first.alias(hit)))))
+    cols = [F.col(hit)["zone_id"].alias(zone_col)]
     if borough_col:
-        out = out.withColumn(borough_col, F.coalesce(first["borough_num"], F.lit(UNKNOWN_BOROUGH)).cast("int"))
-    return out.drop(f"_zones_{tag}")
+        cols.append(F.coalesce(F.col(hit)["borough_num"], F.lit(UNKNOWN_BOROUGH)).cast("int").alias(borough_col))
+    return out.select(*df.columns, *cols)
 
 
 def containing_zones(df: DataFrame, index: DataFrame, band_height: float, lon: str, lat: str,
