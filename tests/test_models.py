@@ -27,7 +27,9 @@ def test_fit_is_least_squares(spark, scored, label):
     x, y = pdf[regression.FEATURES].to_numpy(), pdf["label"].to_numpy()
     best, *_ = np.linalg.lstsq(x, y, rcond=None)
     w = np.array(regression.model_weights(model))
-    mse = lambda v: float(np.mean((y - x @ v) ** 2))
+    def mse(v):
+        return float(np.mean((y - x @ v) ** 2))
+
     assert mse(w) <= 1.01 * mse(best) + 1e-9
     assert regression.model_features(model) == regression.FEATURES
 
