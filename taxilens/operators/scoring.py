@@ -98,3 +98,12 @@ def trip_scores(enriched: DataFrame, stats: DataFrame | None = None) -> DataFram
         "trip_time_in_secs", "trip_distance", "total_amount",
         (((F.col("demand_score") + t) + f) * 3).alias("overall_score"),
     )
+
+
+def global_maxima(stats: DataFrame) -> DataFrame:
+    """The five normalising maxima over all groups, as one row."""
+    ratios = group_ratios(stats)
+    return stats.agg(
+        F.max("avg_time").alias("max_avg_time"), F.max("avg_fare").alias("max_avg_fare"),
+        F.max("max_time").alias("max_trip_time"), F.max("max_fare").alias("max_trip_fare"),
+    ).withColumn("max_passengers_per_driver", ratios.select(F.max("passengers_per_driver")).scalar())

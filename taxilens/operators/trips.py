@@ -61,3 +61,15 @@ def enriched_trips(joined: DataFrame, zone: DataFrame, day_from: str = "dropoff"
         truncate_amount(F.col("total_amount")).alias("total_amount"),
     )
     return out.where(F.col("pickup_borough") != UNKNOWN_BOROUGH)
+
+
+def nested_trip_records(joined: DataFrame) -> DataFrame:
+    """Joined trips as nested records: the driver, a trip with pickup and drop-off points, a fare."""
+    def point(end: str):
+        return F.struct(F.col(f"{end}_longitude").alias("lon"), F.col(f"{end}_latitude").alias("lat"))
+    trip = F.struct("medallion", "vendor_id", "rate_code", "pickup_datetime", "dropoff_datetime",
+                    "passenger_count", "trip_time_in_secs", "trip_distance",
+                    point("pickup").alias("pickup"), point("dropoff").alias("dropoff"))
+    fare = F.struct("payment_type", "fare_amount", "surcharge", "mta_tax", "tip_amount", "tolls_amount",
+                    "total_amount")
+    return joined.select("hack_license", trip.alias("trip"), fare.alias("fare"))
