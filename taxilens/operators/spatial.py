@@ -111,20 +111,27 @@ def zone_outlines(zone: DataFrame) -> DataFrame:
 def band_index(zone: DataFrame, band_height: float = BAND_HEIGHT, pad: float = 0.0) -> DataFrame:
     """One row per latitude band: ``band`` and ``zones``, an array of structs
 
-    ``priority, zone_id, borough_num, minx, miny, maxx, maxy, edges`` sorted by
-    priority, where ``edges`` are the zone's edges whose latitude range, padded
-    by ``pad``, meets the band, and the box is the zone's whole bounding box.
+    ``priority, zone_id, borough_num, minx, miny, maxx, maxy, bminx, bmaxx, edges``
+    sorted by priority, where ``edges`` are the zone's edges whose latitude
+    range, padded by ``pad``, meets the band, the box is the zone's whole
+    bounding box and ``bminx``/``bmaxx`` bound the band's edges.
     """
     outlines = zone_outlines(zone)
     per_band = outlines.select(
         "*", F.explode(F.sequence(band_of(F.col("miny") - pad, band_height),
                                   band_of(F.col("maxy") + pad, band_height))).alias("band"))
     b = F.col("band")
+    in_band = per_band.withColumn("edges", F.filter(
+        "edges", lambda d: (band_of(F.least(d["y1"], d["y2"]) - pad, band_height) <= b)
+        & (band_of(F.greatest(d["y1"], d["y2"]) + pad, band_height) >= b)))
+    # Inside the band a zone's points lie between its leftmost and rightmost band edges.
+    e = F.col("edges")
     entry = F.struct(
         "priority", "zone_id", "borough_num", "minx", "miny", "maxx", "maxy",
-        F.filter("edges", lambda d: (band_of(F.least(d["y1"], d["y2"]) - pad, band_height) <= b)
-                 & (band_of(F.greatest(d["y1"], d["y2"]) + pad, band_height) >= b)).alias("edges"))
-    return per_band.groupBy("band").agg(F.sort_array(F.collect_list(entry)).alias("zones"))
+        F.array_min(F.transform(e, lambda d: F.least(d["x1"], d["x2"]))).alias("bminx"),
+        F.array_max(F.transform(e, lambda d: F.greatest(d["x1"], d["x2"]))).alias("bmaxx"),
+        "edges")
+    return in_band.groupBy("band").agg(F.sort_array(F.collect_list(entry)).alias("zones"))
 
 
 def broadcast_if_small(df: DataFrame, weight: Column, limit: int) -> DataFrame:
@@ -191,14 +198,14 @@ def crossing_state(edges: Column, x: Column, y: Column) -> Column:
 
 def strictly_inside(z: Column, x: Column, y: Column) -> Column:
     """Is (x, y) in the interior of band entry z (even-odd rule, boundary excluded)?"""
-    in_box = (x > z["minx"]) & (x < z["maxx"]) & (y > z["miny"]) & (y < z["maxy"])
+    in_box = (x > z["bminx"]) & (x < z["bmaxx"]) & (y > z["miny"]) & (y < z["maxy"])
     state = crossing_state(z["edges"], x, y)
     return in_box & (state > 0) & (state % 2 == 1)
 
 
 def meets(z: Column, x: Column, y: Column) -> Column:
     """Does (x, y) lie inside band entry z or on its boundary?"""
-    in_box = (x >= z["minx"]) & (x <= z["maxx"]) & (y >= z["miny"]) & (y <= z["maxy"])
+    in_box = (x >= z["bminx"]) & (x <= z["bmaxx"]) & (y >= z["miny"]) & (y <= z["maxy"])
     state = crossing_state(z["edges"], x, y)
     return in_box & ((state < 0) | (state % 2 == 1))
 
@@ -280,7 +287,7 @@ def zone_distances(points: DataFrame, zone: DataFrame, lon: str, lat: str, radiu
     tag = "dist"
     joined = _join_band(points, index, h, lat, tag)
     x, y = F.col(lon), F.col(lat)
-    near = F.filter(F.col(f"_zones_{tag}"), lambda z: (x >= z["minx"] - radius) & (x <= z["maxx"] + radius)
+    near = F.filter(F.col(f"_zones_{tag}"), lambda z: (x >= z["bminx"] - radius) & (x <= z["bmaxx"] + radius)
                     & (y >= z["miny"] - radius) & (y <= z["maxy"] + radius))
     measured = F.transform(near, lambda z: F.struct(
         z["zone_id"].alias("zone_id"),
