@@ -16,6 +16,8 @@ execution splitting hot bands.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from taxilens.functions.boroughs import UNKNOWN_BOROUGH, borough_code
 
 #: Default band height in degrees of latitude.
 BAND_HEIGHT = 0.001
+#: Default cell width in degrees of longitude within a band.
+CELL_WIDTH = 0.01
 #: Largest band index (in band-edge entries) that is broadcast to every executor.
 MAX_BROADCAST_EDGES = 2_000_000
 
@@ -108,13 +112,38 @@ def zone_outlines(zone: DataFrame) -> DataFrame:
     return boxed.join(ranked, "zone_id")
 
 
-def band_index(zone: DataFrame, band_height: float = BAND_HEIGHT, pad: float = 0.0) -> DataFrame:
-    """One row per latitude band: ``band`` and ``zones``, an array of structs
+def _with_constants(d: Column) -> Column:
+    """An edge with the constants the point tests reuse: direction and coordinate ranges."""
+    return F.struct(
+        d["x1"].alias("x1"), d["y1"].alias("y1"), d["x2"].alias("x2"), d["y2"].alias("y2"),
+        (d["x2"] - d["x1"]).alias("dx"), (d["y2"] - d["y1"]).alias("dy"),
+        F.least(d["x1"], d["x2"]).alias("xlo"), F.greatest(d["x1"], d["x2"]).alias("xhi"),
+        F.least(d["y1"], d["y2"]).alias("ylo"), F.greatest(d["y1"], d["y2"]).alias("yhi"))
+
+
+class Grid(NamedTuple):
+    """How points find their index row: latitude band height and, optionally, longitude cell width."""
+
+    band_height: float
+    cell_width: float | None
+
+
+def cell_of(lon: Column, cell_width: float | None) -> Column:
+    return F.floor(lon / F.lit(cell_width)).cast("long") if cell_width else F.lit(0).cast("long")
 
-    ``priority, zone_id, borough_num, minx, miny, maxx, maxy, bminx, bmaxx, edges``
-    sorted by priority, where ``edges`` are the zone's edges whose latitude
-    range, padded by ``pad``, meets the band, the box is the zone's whole
-    bounding box and ``bminx``/``bmaxx`` bound the band's edges.
+
+def band_index(zone: DataFrame, band_height: float = BAND_HEIGHT, pad: float = 0.0,
+               cell_width: float | None = CELL_WIDTH) -> DataFrame:
+    """One row per (latitude band, longitude cell): ``band``, ``cell`` and ``zones``.
+
+    ``zones`` is an array of structs ``priority, zone_id, borough_num, minx,
+    miny, maxx, maxy, bminx, bmaxx, edges`` sorted by priority.  ``edges`` are
+    the zone's edges whose latitude range, padded by ``pad``, meets the band;
+    the box is the zone's whole bounding box; ``bminx``/``bmaxx`` bound the
+    band's edges.  Inside a band a zone's points lie between those bounds, so
+    the entry is listed in every cell that range (padded) touches, while the
+    ray-crossing test still sees all the zone's edges of the band.  Without a
+    cell width every band is one row with ``cell`` 0.
     """
     outlines = zone_outlines(zone)
     per_band = outlines.select(
@@ -123,15 +152,18 @@ def band_index(zone: DataFrame, band_height: float = BAND_HEIGHT, pad: float = 0
     b = F.col("band")
     in_band = per_band.withColumn("edges", F.filter(
         "edges", lambda d: (band_of(F.least(d["y1"], d["y2"]) - pad, band_height) <= b)
-        & (band_of(F.greatest(d["y1"], d["y2"]) + pad, band_height) >= b)))
-    # Inside the band a zone's points lie between its leftmost and rightmost band edges.
+        & (band_of(F.greatest(d["y1"], d["y2"]) + pad, band_height) >= b))).where(F.size("edges") > 0)
     e = F.col("edges")
-    entry = F.struct(
-        "priority", "zone_id", "borough_num", "minx", "miny", "maxx", "maxy",
+    bounded = in_band.select(
+        "*",
         F.array_min(F.transform(e, lambda d: F.least(d["x1"], d["x2"]))).alias("bminx"),
-        F.array_max(F.transform(e, lambda d: F.greatest(d["x1"], d["x2"]))).alias("bmaxx"),
-        "edges")
-    return in_band.groupBy("band").agg(F.sort_array(F.collect_list(entry)).alias("zones"))
+        F.array_max(F.transform(e, lambda d: F.greatest(d["x1"], d["x2"]))).alias("bmaxx"))
+    cells = (F.sequence(cell_of(F.col("bminx") - pad, cell_width), cell_of(F.col("bmaxx") + pad, cell_width))
+             if cell_width else F.array(F.lit(0).cast("long")))
+    entry = F.struct("priority", "zone_id", "borough_num", "minx", "miny", "maxx", "maxy",
+                     "bminx", "bmaxx", F.transform("edges", _with_constants).alias("edges"))
+    placed = bounded.select("band", F.explode(cells).alias("cell"), entry.alias("entry"))
+    return placed.groupBy("band", "cell").agg(F.sort_array(F.collect_list("entry")).alias("zones"))
 
 
 def broadcast_if_small(df: DataFrame, weight: Column, limit: int) -> DataFrame:
@@ -152,14 +184,15 @@ def _index_for_join(index: DataFrame, max_broadcast_edges: int) -> DataFrame:
 
 
 def prepare_index(zone: DataFrame, band_height: float = BAND_HEIGHT, pad: float = 0.0,
-                  max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> tuple[DataFrame, float]:
-    """Band index ready to join, with its band height.
+                  max_broadcast_edges: int = MAX_BROADCAST_EDGES,
+                  cell_width: float | None = CELL_WIDTH) -> tuple[DataFrame, Grid]:
+    """Zone index ready to join, with the grid that keys it.
 
     The index is built once and checkpointed to the shared checkpoint folder,
     so the size check and every lookup read the same small files.
     """
-    index = band_index(zone, band_height, pad).checkpoint(eager=True)
-    return _index_for_join(index, max_broadcast_edges), band_height
+    index = band_index(zone, band_height, pad, cell_width).checkpoint(eager=True)
+    return _index_for_join(index, max_broadcast_edges), Grid(band_height, cell_width)
 
 
 # ---------------------------------------------------------------- predicates
@@ -191,9 +224,22 @@ ON_EDGE = -(1 << 30)
 
 
 def crossing_state(edges: Column, x: Column, y: Column) -> Column:
-    """One pass over the edges: the ray-crossing count, or a negative value if (x, y) is on an edge."""
-    return F.aggregate(edges, F.lit(0), lambda acc, e: F.when(on_segment(e, x, y), F.lit(ON_EDGE)).otherwise(
-        acc + F.when(_crosses_ray(e, x, y), F.lit(1)).otherwise(F.lit(0))))
+    """One pass over index edges: the ray-crossing count, or a negative value if (x, y) is on an edge.
+
+    An edge whose latitude range misses y can neither hold the point nor cross
+    its ray, so it costs two comparisons; the others need one cross product.
+    A crossing needs y strictly between the ends' latitudes, counted with the
+    upper end excluded: (y1 > y) != (y2 > y).
+    """
+    def step(acc: Column, e: Column) -> Column:
+        cross = e["dx"] * (y - e["y1"]) - e["dy"] * (x - e["x1"])
+        on = (cross == 0) & (x >= e["xlo"]) & (x <= e["xhi"])
+        crosses = ((e["y1"] > y) != (e["y2"] > y)) & ((cross > 0) == (e["dy"] > 0))
+        return (F.when((y < e["ylo"]) | (y > e["yhi"]), acc)
+                .when(on, F.lit(ON_EDGE))
+                .when(crosses & (acc >= 0), acc + 1)
+                .otherwise(acc))
+    return F.aggregate(edges, F.lit(0), step)
 
 
 def strictly_inside(z: Column, x: Column, y: Column) -> Column:
@@ -222,13 +268,17 @@ def segment_distance(e: Column, x: Column, y: Column) -> Column:
 
 # ---------------------------------------------------------------- lookups
 
-def _join_band(df: DataFrame, index: DataFrame, band_height: float, lat: str, tag: str) -> DataFrame:
-    keyed = index.select(F.col("band").alias(f"_band_{tag}"), F.col("zones").alias(f"_zones_{tag}"))
-    return (df.withColumn(f"_band_{tag}", band_of(F.col(lat), band_height))
-              .join(keyed, f"_band_{tag}", "left").drop(f"_band_{tag}"))
+def _join_band(df: DataFrame, index: DataFrame, grid: Grid, lon: str, lat: str, tag: str) -> DataFrame:
+    """Attach each row's index entry (many-to-one on band and cell; rows without one keep nulls)."""
+    keys = [f"_band_{tag}", f"_cell_{tag}"]
+    keyed = index.select(F.col("band").alias(keys[0]), F.col("cell").alias(keys[1]),
+                         F.col("zones").alias(f"_zones_{tag}"))
+    located = df.withColumn(keys[0], band_of(F.col(lat), grid.band_height)).withColumn(
+        keys[1], cell_of(F.col(lon), grid.cell_width))
+    return located.join(keyed, keys, "left").drop(*keys)
 
 
-def tag_first_zone(df: DataFrame, index: DataFrame, band_height: float, lon: str, lat: str,
+def tag_first_zone(df: DataFrame, index: DataFrame, grid: Grid, lon: str, lat: str,
                    zone_col: str, borough_col: str | None = None) -> DataFrame:
     """Add the first zone in priority order strictly containing (lon, lat), and its borough code.
 
@@ -240,7 +290,7 @@ def tag_first_zone(df: DataFrame, index: DataFrame, band_height: float, lon: str
     projections, so each point is tested once however often its zone is used.
     """
     tag = zone_col
-    joined = _join_band(df, index, band_height, lat, tag)
+    joined = _join_band(df, index, grid, lon, lat, tag)
     x, y = F.col(lon), F.col(lat)
     hits = F.filter(F.col(f"_zones_{tag}"), lambda z: strictly_inside(z, x, y))
     first = F.try_element_at(hits, F.lit(1))
@@ -252,23 +302,23 @@ def tag_first_zone(df: DataFrame, index: DataFrame, band_height: float, lon: str
     return out.select(*df.columns, *cols)
 
 
-def containing_zones(df: DataFrame, index: DataFrame, band_height: float, lon: str, lat: str,
+def containing_zones(df: DataFrame, index: DataFrame, grid: Grid, lon: str, lat: str,
                      zone_col: str = "zone_id") -> DataFrame:
     """One row per (input row, zone strictly containing its point); overlaps give several."""
     tag = zone_col
     joined = _join_band(df.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()),
-                        index, band_height, lat, tag)
+                        index, grid, lon, lat, tag)
     x, y = F.col(lon), F.col(lat)
     hits = F.filter(F.col(f"_zones_{tag}"), lambda z: strictly_inside(z, x, y))
     return (joined.withColumn(zone_col, F.explode(F.transform(hits, lambda z: z["zone_id"])))
                   .drop(f"_zones_{tag}"))
 
 
-def outside_all_zones(df: DataFrame, index: DataFrame, band_height: float, lon: str, lat: str) -> DataFrame:
+def outside_all_zones(df: DataFrame, index: DataFrame, grid: Grid, lon: str, lat: str) -> DataFrame:
     """Rows whose non-null point meets no zone, neither inside nor on a boundary."""
     tag = "outside"
     joined = _join_band(df.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()),
-                        index, band_height, lat, tag)
+                        index, grid, lon, lat, tag)
     x, y = F.col(lon), F.col(lat)
     touched = F.coalesce(F.exists(F.col(f"_zones_{tag}"), lambda z: meets(z, x, y)), F.lit(False))
     return joined.where(~touched).drop(f"_zones_{tag}")
@@ -283,9 +333,9 @@ def zone_distances(points: DataFrame, zone: DataFrame, lon: str, lat: str, radiu
     edge.  Edges are banded with the radius as padding, so every edge within
     reach of a point sits in the point's band.
     """
-    index, h = prepare_index(zone, band_height, pad=radius, max_broadcast_edges=max_broadcast_edges)
+    index, grid = prepare_index(zone, band_height, pad=radius, max_broadcast_edges=max_broadcast_edges)
     tag = "dist"
-    joined = _join_band(points, index, h, lat, tag)
+    joined = _join_band(points, index, grid, lon, lat, tag)
     x, y = F.col(lon), F.col(lat)
     near = F.filter(F.col(f"_zones_{tag}"), lambda z: (x >= z["bminx"] - radius) & (x <= z["bmaxx"] + radius)
                     & (y >= z["miny"] - radius) & (y <= z["maxy"] + radius))
