@@ -152,7 +152,10 @@ def band_index(zone: DataFrame, band_height: float = BAND_HEIGHT, pad: float = 0
     b = F.col("band")
     in_band = per_band.withColumn("edges", F.filter(
         "edges", lambda d: (band_of(F.least(d["y1"], d["y2"]) - pad, band_height) <= b)
-        & (band_of(F.greatest(d["y1"], d["y2"]) + pad, band_height) >= b))).where(F.size("edges") > 0)
+        & (band_of(F.greatest(d["y1"], d["y2"]) + pad, band_height) >= b)))
+    if cell_width:
+        # Cells come from the band's edges; a band with none (a gap between parts) holds no point of the zone.
+        in_band = in_band.where(F.size("edges") > 0)
     e = F.col("edges")
     bounded = in_band.select(
         "*",
@@ -160,8 +163,9 @@ def band_index(zone: DataFrame, band_height: float = BAND_HEIGHT, pad: float = 0
         F.array_max(F.transform(e, lambda d: F.greatest(d["x1"], d["x2"]))).alias("bmaxx"))
     cells = (F.sequence(cell_of(F.col("bminx") - pad, cell_width), cell_of(F.col("bmaxx") + pad, cell_width))
              if cell_width else F.array(F.lit(0).cast("long")))
+    bounded = bounded.withColumn("edges", F.transform("edges", _with_constants))
     entry = F.struct("priority", "zone_id", "borough_num", "minx", "miny", "maxx", "maxy",
-                     "bminx", "bmaxx", F.transform("edges", _with_constants).alias("edges"))
+                     "bminx", "bmaxx", "edges")
     placed = bounded.select("band", F.explode(cells).alias("cell"), entry.alias("entry"))
     return placed.groupBy("band", "cell").agg(F.sort_array(F.collect_list("entry")).alias("zones"))
 
