@@ -31,9 +31,13 @@ def plausible_duration(joined: DataFrame, min_hours: int = 0, max_hours: int = 2
 
 
 def tag_trip_ends(df: DataFrame, zone: DataFrame, band_height: float = spatial.BAND_HEIGHT,
-                  pickup_zone: str = "_pickup_zone", dropoff_zone: str = "_dropoff_zone") -> DataFrame:
-    """Add pickup/dropoff zone ids and borough codes by first-match point-in-zone lookup."""
-    index, h = spatial.prepare_index(zone, band_height)
+                  pickup_zone: str = "_pickup_zone", dropoff_zone: str = "_dropoff_zone",
+                  prepared: tuple | None = None) -> DataFrame:
+    """Add pickup/dropoff zone ids and borough codes by first-match point-in-zone lookup.
+
+    ``prepared`` is an index from :func:`spatial.prepare_index` to reuse across calls.
+    """
+    index, h = prepared or spatial.prepare_index(zone, band_height)
     tagged = spatial.tag_first_zone(df, index, h, "pickup_longitude", "pickup_latitude",
                                     pickup_zone, "pickup_borough")
     return spatial.tag_first_zone(tagged, index, h, "dropoff_longitude", "dropoff_latitude",
@@ -41,7 +45,7 @@ def tag_trip_ends(df: DataFrame, zone: DataFrame, band_height: float = spatial.B
 
 
 def enriched_trips(joined: DataFrame, zone: DataFrame, day_from: str = "dropoff",
-                   band_height: float = spatial.BAND_HEIGHT) -> DataFrame:
+                   band_height: float = spatial.BAND_HEIGHT, prepared: tuple | None = None) -> DataFrame:
     """Trip fact table from joined trips and the zone table.
 
     The weekday comes from the drop-off time (``day_from='dropoff'``) and the
@@ -49,7 +53,7 @@ def enriched_trips(joined: DataFrame, zone: DataFrame, day_from: str = "dropoff"
     borough are dropped, unknown drop-offs stay.
     """
     valid = plausible_duration(joined)
-    tagged = tag_trip_ends(valid, zone, band_height)
+    tagged = tag_trip_ends(valid, zone, band_height, prepared=prepared)
     day_ts = F.col("dropoff_datetime") if day_from == "dropoff" else F.col("pickup_datetime")
     out = tagged.select(
         "hack_license", "medallion", "pickup_borough", "dropoff_borough",
