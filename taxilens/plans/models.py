@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.operators import hotspots, regression, reports, rides, scoring
-from taxilens.plans.common import enriched, staged_enriched, zone_table
+from taxilens.plans.common import SCORES_SQL, enriched, staged_enriched, zone_table
 from taxilens.settings import work_path
 from taxilens.sources import tables
 
@@ -189,3 +189,23 @@ FROM (VALUES (0, -73.99, 40.75), (1, -73.96, 40.79), (2, -74.00, 40.72)) c(clust
 LEFT JOIN """ + _NEAREST + """ a ON a.n.c = c.cluster
 GROUP BY ALL
 """
+
+_FEATURES_SQL = """,
+rows AS (SELECT pickup_borough, dropoff_borough, trip_day, pickup_slot, trip_time_in_secs,
+                CASE WHEN trip_distance > 100 THEN 80.0 ELSE trip_distance END AS capped_distance,
+                CAST(total_amount AS DOUBLE) AS label,
+                0.3 * pickup_borough + 0.2 * dropoff_borough + 0.0 * trip_day + 0.1 * pickup_slot
+                + 0.0 * pickup_longitude + 0.0 * pickup_latitude + 0.0 * dropoff_longitude + 0.0 * dropoff_latitude
+                + 0.003 * trip_time_in_secs
+                + 0.8 * CASE WHEN trip_distance > 100 THEN 80.0 ELSE trip_distance END AS prediction
+         FROM scored
+         WHERE pickup_borough IS NOT NULL AND dropoff_borough IS NOT NULL AND trip_day IS NOT NULL
+           AND pickup_slot IS NOT NULL AND pickup_longitude IS NOT NULL AND pickup_latitude IS NOT NULL
+           AND dropoff_longitude IS NOT NULL AND dropoff_latitude IS NOT NULL AND trip_time_in_secs IS NOT NULL
+           AND trip_distance IS NOT NULL AND total_amount IS NOT NULL)
+"""
+
+TRIP_FARE_PREDICTIONS_SQL = "WITH " + SCORES_SQL + _FEATURES_SQL + " SELECT * FROM rows"
+REGRESSION_ERROR_SQL = "WITH " + SCORES_SQL + _FEATURES_SQL + """
+SELECT count(*) AS rows, avg((label - prediction) ** 2) AS mse, sqrt(avg((label - prediction) ** 2)) AS rmse FROM rows
+"""

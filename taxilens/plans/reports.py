@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.operators import joins, relations, reports, scoring, spatial, trips as trip_ops
-from taxilens.plans.common import enriched, joined_trips, zone_table
+from taxilens.plans.common import (
+    FACT_SQL,
+    SCORES_SQL,
+    ZONES_SQL,
+    enriched,
+    joined_trips,
+    point_zone_sql,
+    t2,
+    zone_table,
+)
 from taxilens.settings import work_path
 from taxilens.sources import tables
 
@@ -311,3 +320,102 @@ SELECT medallion, trips, trips / sum(trips) OVER () AS share
 FROM (SELECT medallion, count(*) AS trips FROM trips GROUP BY medallion)
 QUALIFY trips / sum(trips) OVER () >= 0.01
 """
+
+_BOROUGH_NAMES = ("(VALUES (1, 'Manhattan'), (2, 'Brooklyn'), (3, 'Queens'), (4, 'Staten Island'), (5, 'Bronx'))"
+                  " b(code, name)")
+_DAY_NAMES = ("(VALUES (1, 'Monday'), (2, 'Tuesday'), (3, 'Wednesday'), (4, 'Thursday'), (5, 'Friday'),"
+              " (6, 'Saturday'), (7, 'Sunday')) w(code, name)")
+
+CARD_PAYMENTS_SQL = ("WITH " + FACT_SQL + " SELECT pickup_borough, count(*) AS trips FROM fact "
+                     "WHERE payment_type = 'CRD' GROUP BY pickup_borough")
+CASH_PAYMENTS_SQL = ("WITH " + FACT_SQL + " SELECT pickup_borough, count(*) AS trips FROM fact "
+                     "WHERE payment_type = 'CSH' GROUP BY pickup_borough")
+CARD_PAYMENT_SHARE_SQL = "WITH " + FACT_SQL + f""",
+c AS (SELECT pickup_borough, count(*) AS n FROM fact WHERE payment_type = 'CRD' GROUP BY pickup_borough),
+f AS (SELECT b.name AS borough, coalesce(c.n, 0) AS trips FROM {_BOROUGH_NAMES} LEFT JOIN c ON c.pickup_borough = b.code)
+SELECT borough, trips,
+       CASE WHEN sum(trips) OVER () > 0 THEN floor(1000 * trips / sum(trips) OVER () + 0.5) / 10 END AS percent
+FROM f
+"""
+BOROUGH_SCORE_SUMMARY_SQL = "WITH " + SCORES_SQL + f""",
+m AS (SELECT pickup_borough, {t2('avg(demand_score)')} AS demand, {t2('avg(time_score)')} AS time,
+             {t2('avg(fare_score)')} AS fare FROM scores GROUP BY pickup_borough)
+SELECT b.name AS pickup_borough, demand, time, fare, demand + time + fare AS total
+FROM m JOIN {_BOROUGH_NAMES} ON m.pickup_borough = b.code
+"""
+TIME_FARE_REPORT_SQL = "WITH " + SCORES_SQL + f"""
+SELECT p.name AS pickup_borough, d.name AS dropoff_borough, s.avg_time, s.avg_fare, w.name AS trip_day
+FROM stats s JOIN {_BOROUGH_NAMES.replace(' b(', ' p(')} ON s.pickup_borough = p.code
+JOIN {_BOROUGH_NAMES.replace(' b(', ' d(')} ON s.dropoff_borough = d.code JOIN {_DAY_NAMES} ON s.trip_day = w.code
+"""
+SCORE_REPORT_SQL = "WITH " + SCORES_SQL + f"""
+SELECT p.name AS pickup_borough, d.name AS dropoff_borough, w.name AS trip_day, s.pickup_slot,
+       s.demand_score, s.time_score, s.fare_score
+FROM scores s JOIN {_BOROUGH_NAMES.replace(' b(', ' p(')} ON s.pickup_borough = p.code
+JOIN {_BOROUGH_NAMES.replace(' b(', ' d(')} ON s.dropoff_borough = d.code JOIN {_DAY_NAMES} ON s.trip_day = w.code
+"""
+METRIC_EXTENTS_SQL = "WITH " + SCORES_SQL + """
+SELECT 'avg_time' AS metric, min(avg_time) - 1 AS low, max(avg_time) + 1 AS high FROM stats
+UNION ALL SELECT 'avg_fare', min(avg_fare) - 1, max(avg_fare) + 1 FROM stats
+UNION ALL SELECT 'demand_score', min(demand_score) - 1, max(demand_score) + 1 FROM scores
+UNION ALL SELECT 'time_score', min(time_score) - 1, max(time_score) + 1 FROM scores
+UNION ALL SELECT 'fare_score', min(fare_score) - 1, max(fare_score) + 1 FROM scores
+"""
+BOROUGH_OD_MATRIX_SQL = "WITH " + FACT_SQL + """
+SELECT pickup_borough, dropoff_borough, count(*) AS trips, CAST(sum(passenger_count) AS BIGINT) AS passengers,
+       CAST(sum(total_amount) AS BIGINT) AS revenue, avg(trip_distance) AS avg_distance
+FROM fact GROUP BY ALL
+"""
+TIP_RATE_BY_BOROUGH_SQL = "WITH " + FACT_SQL + """
+SELECT pickup_borough, count(*) AS trips, avg(tip_amount / fare_amount) AS tip_rate FROM fact
+WHERE payment_type = 'CRD' AND fare_amount > 0 AND tip_amount IS NOT NULL GROUP BY pickup_borough
+"""
+ROUTE_FARE_PERCENTILES_SQL = "WITH " + FACT_SQL + """,
+o AS (SELECT pickup_borough, dropoff_borough, total_amount,
+             row_number() OVER (PARTITION BY pickup_borough, dropoff_borough ORDER BY total_amount) AS k,
+             count(*) OVER (PARTITION BY pickup_borough, dropoff_borough) AS n
+      FROM fact WHERE total_amount IS NOT NULL)
+SELECT pickup_borough, dropoff_borough, count(*) AS trips,
+       CAST(min(total_amount) FILTER (WHERE k * 2 >= n) AS INTEGER) AS median_total,
+       CAST(min(total_amount) FILTER (WHERE k * 10 >= n * 9) AS INTEGER) AS p90_total
+FROM o GROUP BY ALL
+"""
+TOP_ROUTES_BY_REVENUE_SQL = "WITH " + FACT_SQL + """,
+r AS (SELECT CAST(dropoff_datetime AS DATE) AS dropoff_date, pickup_borough, dropoff_borough,
+             CAST(sum(total_amount) AS BIGINT) AS revenue, count(*) AS trips FROM fact GROUP BY ALL),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY dropoff_date
+                 ORDER BY revenue DESC NULLS LAST, pickup_borough, dropoff_borough) AS INTEGER) AS rank FROM r)
+SELECT dropoff_date, rank, pickup_borough, dropoff_borough, revenue, trips FROM k WHERE rank <= 5
+"""
+
+_TRIP_POINTS = """,
+trip_rows AS (SELECT row_number() OVER () AS rid, * FROM trips),
+ends AS (
+  SELECT rid * 2 AS pid, pickup_longitude AS x, pickup_latitude AS y FROM trip_rows
+  WHERE pickup_longitude IS NOT NULL AND pickup_latitude IS NOT NULL
+  UNION ALL
+  SELECT rid * 2 + 1, dropoff_longitude, dropoff_latitude FROM trip_rows
+  WHERE dropoff_longitude IS NOT NULL AND dropoff_latitude IS NOT NULL),
+""" + point_zone_sql("ends")
+
+TRIP_ZONE_TAGGING_SQL = "WITH " + ZONES_SQL + _TRIP_POINTS + """
+SELECT t.medallion, t.pickup_datetime, t.load_batch, p.zone_id AS pickup_zone_id, d.zone_id AS dropoff_zone_id,
+       CAST(coalesce(p.borough_num, 6) AS INTEGER) AS pickup_borough,
+       CAST(coalesce(d.borough_num, 6) AS INTEGER) AS dropoff_borough
+FROM trip_rows t LEFT JOIN point_first p ON p.pid = t.rid * 2 LEFT JOIN point_first d ON d.pid = t.rid * 2 + 1
+"""
+HOURLY_ZONE_DEMAND_SQL = "WITH " + ZONES_SQL + _TRIP_POINTS + """
+SELECT p.zone_id, date_trunc('hour', t.pickup_datetime) AS hour, count(*) AS pickups,
+       CAST(sum(t.passenger_count) AS BIGINT) AS passengers
+FROM trip_rows t LEFT JOIN point_first p ON p.pid = t.rid * 2 GROUP BY ALL
+"""
+ZONE_PRIORITY_SQL = "WITH " + ZONES_SQL + " SELECT zone_id, borough, borough_code, area, priority FROM zone_rank"
+ZONE_CONTAINMENT_PAIRS_SQL = "WITH " + ZONES_SQL + _TRIP_POINTS + """
+SELECT z.zone_id, t.medallion, t.pickup_datetime, t.pickup_longitude, t.pickup_latitude
+FROM trip_rows t JOIN point_zone z ON z.pid = t.rid * 2 WHERE z.odd AND NOT z.on_edge
+"""
+POINTS_OUTSIDE_ZONES_SQL = "WITH " + ZONES_SQL + _TRIP_POINTS + """
+SELECT t.medallion, t.pickup_datetime, t.pickup_longitude, t.pickup_latitude FROM trip_rows t
+WHERE t.pickup_longitude IS NOT NULL AND t.pickup_latitude IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM point_zone z WHERE z.pid = t.rid * 2 AND (z.odd OR z.on_edge))
+"""
