@@ -8,6 +8,8 @@ nearest-centre rule breaks ties toward the lower cluster number.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -82,14 +84,19 @@ def centre_name(feature: str) -> str:
     return "center_" + feature.removeprefix("pickup_")
 
 
-def elbow(rows: DataFrame, features: list[str], ks: range, max_iter: int = 1000) -> DataFrame:
+def elbow(rows: DataFrame, features: list[str], ks: range, max_iter: int = 1000,
+          parallelism: int = 4) -> DataFrame:
     """Converged k-means for each k: one row per (k, cluster) with centre, size and cost.
 
-    Pass a cached input: every fit reads it.  All sizes and costs then come
-    from one aggregation that explodes each row's nearest centre for every k.
+    Pass a cached input: every fit reads it.  The fits are independent, so up
+    to ``parallelism`` of them run as concurrent Spark jobs.  All sizes and
+    costs then come from one aggregation that explodes each row's nearest
+    centre for every k.
     """
     cached = rows
-    fits = {k: sorted_centres(fit_kmeans(cached, features, k, max_iter)) for k in ks}
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {k: pool.submit(fit_kmeans, cached, features, k, max_iter) for k in ks}
+        fits = {k: sorted_centres(f.result()) for k, f in futures.items()}
     per_k = F.array(*[F.struct(F.lit(k).alias("k"), nearest(features, c).alias("n")) for k, c in fits.items()])
     exploded = cached.select(F.explode(per_k).alias("e"))
     agg = exploded.groupBy(F.col("e.k").alias("k"), F.col("e.n.cluster").alias("cluster")).agg(
