@@ -345,8 +345,10 @@ def zone_distances(points: DataFrame, zone: DataFrame, lon: str, lat: str, radiu
                     & (y >= z["miny"] - radius) & (y <= z["maxy"] + radius))
     measured = F.transform(near, lambda z: F.struct(
         z["zone_id"].alias("zone_id"),
-        F.when(meets(z, x, y), F.lit(0.0)).otherwise(
-            F.array_min(F.transform(z["edges"], lambda e: segment_distance(e, x, y)))).alias("distance")))
+        F.when(meets(z, x, y), F.lit(0.0)).otherwise(F.array_min(F.transform(
+            F.filter(z["edges"], lambda e: (e["xlo"] <= x + radius) & (e["xhi"] >= x - radius)
+                     & (e["ylo"] <= y + radius) & (e["yhi"] >= y - radius)),
+            lambda e: segment_distance(e, x, y)))).alias("distance")))
     within = F.filter(measured, lambda m: m["distance"] <= radius)
     return (joined.select(lon, lat, F.explode(within).alias("m"))
                   .select(lon, lat, F.col("m")["zone_id"].alias("zone_id"),
