@@ -112,7 +112,7 @@ def zone_outlines(zone: DataFrame) -> DataFrame:
     return boxed.join(ranked, "zone_id")
 
 
-def _with_constants(d: Column) -> Column:
+def edge_with_constants(d: Column) -> Column:
     """An edge with the constants the point tests reuse: direction and coordinate ranges."""
     return F.struct(
         d["x1"].alias("x1"), d["y1"].alias("y1"), d["x2"].alias("x2"), d["y2"].alias("y2"),
@@ -163,7 +163,7 @@ def band_index(zone: DataFrame, band_height: float = BAND_HEIGHT, pad: float = 0
         F.array_max(F.transform(e, lambda d: F.greatest(d["x1"], d["x2"]))).alias("bmaxx"))
     cells = (F.sequence(cell_of(F.col("bminx") - pad, cell_width), cell_of(F.col("bmaxx") + pad, cell_width))
              if cell_width else F.array(F.lit(0).cast("long")))
-    bounded = bounded.withColumn("edges", F.transform("edges", _with_constants))
+    bounded = bounded.withColumn("edges", F.transform("edges", edge_with_constants))
     entry = F.struct("priority", "zone_id", "borough_num", "minx", "miny", "maxx", "maxy",
                      "bminx", "bmaxx", "edges")
     placed = bounded.select("band", F.explode(cells).alias("cell"), entry.alias("entry"))
