@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilens.functions.boroughs import UNKNOWN_BOROUGH, borough_code
+from taxilens.settings import work_path
 
 #: Default band height in degrees of latitude.
 BAND_HEIGHT = 0.001
@@ -170,6 +171,13 @@ def band_index(zone: DataFrame, band_height: float = BAND_HEIGHT, pad: float = 0
     return placed.groupBy("band", "cell").agg(F.sort_array(F.collect_list("entry")).alias("zones"))
 
 
+def stage_table(df: DataFrame, kind: str) -> DataFrame:
+    """Write a zone-derived table once below the shared checkpoint folder and read it back."""
+    path = work_path(df.sparkSession, kind)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, weight: Column, limit: int) -> DataFrame:
     """Hint a broadcast when the summed ``weight`` of the rows is at most ``limit``.
 
@@ -192,10 +200,10 @@ def prepare_index(zone: DataFrame, band_height: float = BAND_HEIGHT, pad: float
                   cell_width: float | None = CELL_WIDTH) -> tuple[DataFrame, Grid]:
     """Zone index ready to join, with the grid that keys it.
 
-    The index is built once and checkpointed to the shared checkpoint folder,
-    so the size check and every lookup read the same small files.
+    The index is built once and written as a table below the shared checkpoint
+    folder, so the size check and every lookup read the same small files.
     """
-    index = band_index(zone, band_height, pad, cell_width).checkpoint(eager=True)
+    index = stage_table(band_index(zone, band_height, pad, cell_width), "zone_index")
     return _index_for_join(index, max_broadcast_edges), Grid(band_height, cell_width)
 
 
