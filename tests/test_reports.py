@@ -26,6 +26,7 @@ def test_card_payment_share_empty(spark):
 
 
 def test_payments_match_exact_text(spark):
+    # Made-up payment codes, including the case and spacing variants seen in deliveries.
     rows = [(1, "CRD"), (1, "crd"), (1, " CRD"), (2, "CRD"), (2, None), (2, "CSH")]
     df = spark.createDataFrame(rows, "pickup_borough int, payment_type string")
     card = {r["pickup_borough"]: r["trips"] for r in reports.payments_by_borough(df, "CRD").collect()}
@@ -61,6 +62,7 @@ def test_approx_quantiles_within_rank_tolerance(spark, sf01):
 
 
 def test_top_routes_rank_order(spark):
+    # Made-up trips: route (1, b) earns 10 * b per trip and has b trips.
     rows = [(dt.datetime(2015, 3, 2, 1), 1, b, 10 * b) for b in range(1, 6) for _ in range(b)]
     rows += [(dt.datetime(2015, 3, 2, 2), 2, 1, 5), (dt.datetime(2015, 3, 2, 3), 3, 3, 5)]
     df = spark.createDataFrame(rows, "dropoff_datetime timestamp_ntz, pickup_borough int, dropoff_borough int, "
@@ -90,6 +92,7 @@ def test_zero_coordinates_keep_nulls(spark):
 
 
 def test_heavy_medallions_exact_threshold(spark):
+    # Made-up vehicle ids: one holds a quarter of the rows, one exactly one per cent.
     rows = [("hot",)] * 50 + [("warm",)] * 2 + [(f"m{i}",) for i in range(148)]
     got = {r["medallion"]: r["trips"] for r in reports.heavy_medallions(spark.createDataFrame(rows, "medallion string"),
                                                                         0.01).collect()}
@@ -97,6 +100,7 @@ def test_heavy_medallions_exact_threshold(spark):
 
 
 def test_late_arrivals(spark):
+    # Made-up deliveries: an on-time row, a row two days late, a February pickup, a next-day row.
     rows = [(dt.datetime(2015, 3, 1, 10), 1), (dt.datetime(2015, 3, 1, 10), 3), (dt.datetime(2015, 2, 28, 23), 1),
             (dt.datetime(2015, 3, 2, 1), 2)]
     df = spark.createDataFrame(rows, "pickup_datetime timestamp_ntz, load_batch int")
