@@ -81,3 +81,14 @@ def test_driver_earnings_wait_for_late_partners(spark):
     all_fares = spark.createDataFrame([r for rows in FARES for r in rows], FARES_SCHEMA)
     want = reports.driver_daily_earnings(joins.trip_fare_join(all_trips, all_fares))
     assert bag(jobs.driver_earnings_result(spark, out), cols) == bag(want, cols)
+
+
+def test_zone_demand_with_lateness_bound(spark):
+    zone = geojson.zones_from_features(spark.createDataFrame(ZONES, "zone_id long, feature string"))
+    landing, out, ckpt = (work_path(spark, k) for k in ("t_landing_w", "t_demand_w", "t_demand_w_ckpt"))
+    for i, rows in enumerate(TRIPS):
+        land(spark, rows, TRIPS_SCHEMA, landing, i)
+    query = jobs.start_zone_demand(jobs.file_stream(spark, landing, TRIPS_SCHEMA), zone, out, ckpt, lateness="30 days")
+    jobs.run_available(query)
+    got = bag(jobs.zone_demand_result(spark, out), ["zone_id", "hour", "pickups", "passengers"])
+    assert sum(n for (_, _, n, _) in got.elements()) == sum(len(rows) for rows in TRIPS)
