@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from taxilens.functions.boroughs import UNKNOWN_BOROUGH, borough_code
@@ -189,10 +189,9 @@ def broadcast_if_small(df: DataFrame, weight: Column, limit: int) -> DataFrame:
     return F.broadcast(df) if total <= limit else df
 
 
-def _index_for_join(index: DataFrame, max_broadcast_edges: int) -> DataFrame:
-    """Broadcast the band index when its measured size is under the limit."""
-    weight = F.aggregate(F.col("zones"), F.lit(0).cast("long"), lambda acc, z: acc + F.size(z["edges"]) + 1)
-    return broadcast_if_small(index, weight, max_broadcast_edges)
+def _index_weight() -> Column:
+    """Size of an index row in entries: one per zone entry plus its edges."""
+    return F.aggregate(F.col("zones"), F.lit(0).cast("long"), lambda acc, z: acc + F.size(z["edges"]) + 1)
 
 
 def prepare_index(zone: DataFrame, band_height: float = BAND_HEIGHT, pad: float = 0.0,
@@ -201,10 +200,17 @@ def prepare_index(zone: DataFrame, band_height: float = BAND_HEIGHT, pad: float
     """Zone index ready to join, with the grid that keys it.
 
     The index is built once and written as a table below the shared checkpoint
-    folder, so the size check and every lookup read the same small files.
+    folder; its size is observed while it is written, and it is broadcast only
+    when that size is under ``max_broadcast_edges``.
     """
-    index = stage_table(band_index(zone, band_height, pad, cell_width), "zone_index")
-    return _index_for_join(index, max_broadcast_edges), Grid(band_height, cell_width)
+    index = band_index(zone, band_height, pad, cell_width)
+    size = Observation("zone_index_size")
+    path = work_path(index.sparkSession, "zone_index")
+    index.observe(size, F.coalesce(F.sum(_index_weight()), F.lit(0)).alias("entries")) \
+        .write.mode("errorifexists").parquet(path)
+    staged = index.sparkSession.read.schema(index.schema).parquet(path)
+    small = size.get["entries"] <= max_broadcast_edges
+    return (F.broadcast(staged) if small else staged), Grid(band_height, cell_width)
 
 
 # ---------------------------------------------------------------- predicates
