@@ -230,10 +230,6 @@ def on_segment(e: Column, x: Column, y: Column) -> Column:
             & (y >= F.least(e["y1"], e["y2"])) & (y <= F.greatest(e["y1"], e["y2"])))
 
 
-def on_boundary(edges: Column, x: Column, y: Column) -> Column:
-    return F.exists(edges, lambda e: on_segment(e, x, y))
-
-
 def odd_crossings(edges: Column, x: Column, y: Column) -> Column:
     return (F.size(F.filter(edges, lambda e: _crosses_ray(e, x, y))) % 2) == 1
 
