@@ -106,3 +106,11 @@ def test_late_arrivals(spark):
     df = spark.createDataFrame(rows, "pickup_datetime timestamp_ntz, load_batch int")
     got = {r["load_batch"]: (r["rows"], r["late_rows"], r["max_delay_days"]) for r in reports.late_arrivals(df).collect()}
     assert got == {1: (2, 1, None), 2: (1, 0, None), 3: (1, 1, 2)}
+
+
+def test_fence_reaches_the_scan(spark, sf01):
+    from taxilens.plans import reports as jobs
+    plan = jobs.fenced_trip_count(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.split("\n") if "FileScan" in line)
+    assert "GreaterThan(pickup_latitude,40.7)" in scan
+    assert "ReadSchema: struct<pickup_longitude:double,pickup_latitude:double>" in scan
