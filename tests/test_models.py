@@ -56,12 +56,14 @@ def test_planted_clusters_are_recovered(spark):
     rng = np.random.default_rng(7)
     centres = [(-74.0, 40.70, -73.9), (-73.95, 40.80, -73.8), (-73.90, 40.75, -74.0)]
     pts = np.vstack([rng.normal(c, 0.002, size=(200, 3)) for c in centres])
-    df = spark.createDataFrame([tuple(map(float, p)) for p in pts], ", ".join(f"{c} double" for c in hotspots.PICKUP_FEATURES))
+    schema = ", ".join(f"{c} double" for c in hotspots.PICKUP_FEATURES)
+    df = spark.createDataFrame([tuple(map(float, p)) for p in pts], schema)
     model = hotspots.fit_kmeans(df, hotspots.PICKUP_FEATURES, k=3, max_iter=50)
     found = hotspots.sorted_centres(model)
     for got, want in zip(found, sorted(centres)):
         assert np.allclose(got, want, atol=0.002)
-    summary = {r["cluster"]: r["size"] for r in hotspots.assignment_summary(df, hotspots.PICKUP_FEATURES, found).collect()}
+    summary = {r["cluster"]: r["size"]
+               for r in hotspots.assignment_summary(df, hotspots.PICKUP_FEATURES, found).collect()}
     assert summary == {0: 200, 1: 200, 2: 200}
 
 
@@ -71,7 +73,8 @@ def test_given_centres_cost_and_ties(spark):
     centres = [(0.0, 0.0, 0.0), (2.0, 0.0, 0.0)]
     r = hotspots.total_cost(df, hotspots.PICKUP_FEATURES, centres).first()
     assert r["rows"] == 3 and r["cost"] == 1.0
-    sizes = {x["cluster"]: x["size"] for x in hotspots.assignment_summary(df, hotspots.PICKUP_FEATURES, centres).collect()}
+    sizes = {x["cluster"]: x["size"]
+             for x in hotspots.assignment_summary(df, hotspots.PICKUP_FEATURES, centres).collect()}
     assert sizes == {0: 2, 1: 1}
     empty = hotspots.total_cost(df.limit(0), hotspots.PICKUP_FEATURES, centres).first()
     assert (empty["rows"], empty["cost"]) == (0, 0.0)
@@ -80,7 +83,8 @@ def test_given_centres_cost_and_ties(spark):
 def test_elbow_centres_are_means(spark, sf001):
     from taxilens.operators import reports
     from taxilens.sources import tables
-    rows = hotspots.feature_rows(reports.fence(tables.trips(spark, sf001)), hotspots.PICKUP_FEATURES).cache()
+    fenced = reports.fence(tables.trips(spark, sf001))
+    rows = hotspots.feature_rows(fenced, hotspots.PICKUP_FEATURES).cache()
     out = hotspots.elbow(rows, hotspots.PICKUP_FEATURES, range(2, 4)).collect()
     n = rows.count()
     pdf = rows.toPandas()

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from taxilens.operators import joins, reports
+from taxilens.plans import reports as report_jobs
 from taxilens.plans.common import enriched
 from taxilens.sources import tables
 
@@ -109,8 +110,7 @@ def test_late_arrivals(spark):
 
 
 def test_fence_reaches_the_scan(spark, sf01):
-    from taxilens.plans import reports as jobs
-    plan = jobs.fenced_trip_count(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    plan = report_jobs.fenced_trip_count(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     scan = next(line for line in plan.split("\n") if "FileScan" in line)
     assert "GreaterThan(pickup_latitude,40.7)" in scan
     assert "ReadSchema: struct<pickup_longitude:double,pickup_latitude:double>" in scan
