@@ -7,8 +7,8 @@ from collections import Counter
 
 from taxilens.operators import joins, reports, spatial
 from taxilens.settings import work_path
-from taxilens.sources import geojson
-from taxilens.sources.tables import FARES_SCHEMA, TRIPS_SCHEMA
+from taxilens.sources import feeds, geojson
+from taxilens.sources.tables import FARES_SCHEMA, FEED_LINES_SCHEMA, TRIPS_SCHEMA
 from taxilens.streaming import jobs
 from tests.geometry_helpers import box, feature
 
@@ -92,3 +92,32 @@ def test_zone_demand_with_lateness_bound(spark):
     jobs.run_available(query)
     got = bag(jobs.zone_demand_result(spark, out), ["zone_id", "hour", "pickups", "passengers"])
     assert sum(n for (_, _, n, _) in got.elements()) == sum(len(rows) for rows in TRIPS)
+
+
+def test_feed_ingest_classifies_each_line_once_across_restarts(spark):
+    # Made-up delivered files: a trip file with a header, a good and a bad line; a fare file likewise.
+    good_trip = "AA,BB,VTS,1,,2015-03-02 10:00:00,2015-03-02 10:10:00,1,600,.88,-73.9,40.7,-73.8,40.6"
+    good_fare = "AA,BB,VTS,2015-03-02 10:00:00,CRD,7.5,.5,0.5,1,0,9.5"
+    at = dt.datetime(2015, 3, 3)
+    units = [
+        [("d/trip_data_1.csv", 1, feeds.TRIP_HEADER, at), ("d/trip_data_1.csv", 2, good_trip, at),
+         ("d/trip_data_1.csv", 3, "broken", at)],
+        [("d/trip_fare_1.csv", 1, feeds.FARE_HEADER, at), ("d/trip_fare_1.csv", 2, good_fare, at)],
+        [("d/trip_fare_2.csv", 1, good_fare.replace("7.5", "x"), at), ("d/trip_fare_2.csv", 2, "", at)],
+    ]
+    landing, out, ckpt = (work_path(spark, k) for k in ("t_feed", "t_feed_out", "t_feed_ckpt"))
+
+    def run():
+        jobs.run_available(jobs.start_feed_ingest(jobs.file_stream(spark, landing, FEED_LINES_SCHEMA), out, ckpt))
+
+    for i, rows in enumerate(units[:2]):
+        land(spark, rows, FEED_LINES_SCHEMA, landing, i)
+    run()
+    land(spark, units[2], FEED_LINES_SCHEMA, landing, 2)
+    run()
+    run()
+    accepted = bag(jobs.feed_ingest_result(spark, out), ["file_name", "line_no", "feed"])
+    assert accepted == Counter({("d/trip_data_1.csv", 2, "trip"): 1, ("d/trip_fare_1.csv", 2, "fare"): 1})
+    ledger = spark.read.parquet(f"{out}/ledger_trip").unionByName(spark.read.parquet(f"{out}/ledger_fare"))
+    statuses = bag(ledger, ["file_name", "line_no", "status"])
+    assert sum(statuses.values()) == sum(len(u) for u in units) == len({k[:2] for k in statuses})
