@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from taxilens.operators import joins, reports
+from taxilens.operators import joins, reports, scoring
 from taxilens.plans import reports as report_jobs
 from taxilens.plans.common import enriched
 from taxilens.sources import tables
@@ -114,3 +114,14 @@ def test_fence_reaches_the_scan(spark, sf01):
     scan = next(line for line in plan.split("\n") if "FileScan" in line)
     assert "GreaterThan(pickup_latitude,40.7)" in scan
     assert "ReadSchema: struct<pickup_longitude:double,pickup_latitude:double>" in scan
+
+
+def test_approx_distinct_drivers_within_tolerance(spark, sf01):
+    fact = enriched(spark, sf01).cache()
+    approx = {tuple(r[:4]): (r["trips"], r["drivers"])
+              for r in reports.approx_distinct_drivers(scoring.known_routes(fact)).collect()}
+    exact = {tuple(r[:4]): r["drivers"] for r in scoring.group_stats(fact).collect()}
+    fact.unpersist()
+    assert set(approx) == set(exact)
+    for key, (_, drivers) in approx.items():
+        assert abs(drivers - exact[key]) <= 0.05 * exact[key] + 1
