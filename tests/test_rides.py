@@ -53,3 +53,61 @@ def test_request_predictions_match_brute_force(spark, sf01):
         assert math.isclose(got[k][0], km, rel_tol=1e-12)
         assert got[k][1] == fare
         assert math.isclose(got[k][2], pred, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def band(p):
+    if p is None:
+        return None
+    if p < 1:
+        return 30.0
+    for bound, rating in [(5, 40.0), (8, 50.0), (9, 65.0), (10, 75.0)]:
+        if p <= bound:
+            return rating
+    return 85.0
+
+
+def test_request_ratings_match_brute_force(spark, sf01):
+    shapes = {z: parse(f) for z, f in duckdb.sql(f"select zone_id, feature from '{sf01}/zones.parquet'").fetchall()}
+    order = priority_order(list(shapes.items()))
+
+    def borough(x, y):
+        z = next((z for z in order if strictly_inside(shapes[z]["edges"], x, y)), None)
+        return shapes[z]["borough"] if z is not None else 6
+
+    def key(a):
+        return a.strip().lower() if a is not None else None
+
+    best = {}
+    for address, rank, lat, lon in duckdb.sql(f"select * from '{sf01}/gazetteer.parquet'").fetchall():
+        if lat is None or lon is None:
+            continue
+        cand = (rank is None, rank if rank is not None else 0, lat, lon)
+        k = key(address)
+        if k not in best or cand < best[k]:
+            best[k] = cand
+    rows = duckdb.sql(f"select request_id, request_ts, pickup_address, dropoff_address, pickup_borough, "
+                      f"dropoff_borough, trip_time_in_secs from '{sf01}/ride_requests.parquet'").fetchall()
+    want = {}
+    for rid, ts, pa, da, pb, db, secs in rows:
+        p, d = best.get(key(pa)), best.get(key(da))
+        if p is None or d is None:
+            want[rid] = (None, None, None)
+            continue
+        miles = haversine(p[2], p[3], d[2], d[3], 3959.874334)
+        fare = None if secs is None else (7.0 if secs < 350 else 8.5) if miles < 1 else 15.0
+        pb = pb if pb is not None else borough(p[3], p[2])
+        db = db if db is not None else borough(d[3], d[2])
+        pred = None
+        if secs is not None:
+            x = [pb, db, ts.isoweekday(), slot(ts.hour), p[3], p[2], d[3], d[2], secs, 80.0 if miles > 100 else miles]
+            pred = sum(w * v for w, v in zip(WEIGHTS, x))
+        want[rid] = (miles, fare, pred)
+    got = {r["request_id"]: (r["distance_miles"], r["estimated_fare"], r["prediction"], r["rating"])
+           for r in models.request_ratings(spark, sf01).collect()}
+    assert set(got) == set(want)
+    for k, (miles, fare, pred) in want.items():
+        g = got[k]
+        assert (g[0] is None) == (miles is None) and (miles is None or math.isclose(g[0], miles, rel_tol=1e-12))
+        assert g[1] == fare
+        assert (g[2] is None) == (pred is None) and (pred is None or math.isclose(g[2], pred, rel_tol=1e-9))
+        assert g[3] == band(g[2])
