@@ -46,14 +46,26 @@ def slot_name(ts: Column) -> Column:
     return F.element_at(F.array(*[F.lit(n) for n in SLOT_NAMES]), slot_code(ts))
 
 
-def whole_hours_between(start: Column, end: Column) -> Column:
-    """Whole hours from start to end, truncated toward zero (-59 min is 0 hours)."""
-    return F.timestamp_diff("HOUR", start, end)
+def _wall_seconds(ts: Column) -> Column:
+    """Seconds of the wall clock since 1970 began, with their fraction; no zone's clock changes count."""
+    days = F.datediff(wall_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.extract(F.lit("SECOND"), ts)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """Elapsed seconds from start to end."""
-    return F.timestamp_diff("SECOND", start, end)
+    """Whole seconds on the wall clock from start to end, truncated toward zero."""
+    return (_wall_seconds(end) - _wall_seconds(start)).cast("long")
+
+
+def whole_hours_between(start: Column, end: Column) -> Column:
+    """Whole hours on the wall clock from start to end, truncated toward zero (-59 min is 0 hours)."""
+    seconds = seconds_between(start, end)
+    return ((seconds - seconds % 3600) / 3600).cast("long")
+
+
+def wall_text(ts: Column) -> Column:
+    """Wall-clock time as yyyy-MM-dd HH:mm:ss."""
+    return F.substring(ts.cast("string"), 1, 19)
 
 
 def iso_timestamp(ts: Column, zone: str = "America/New_York") -> Column:
@@ -62,13 +74,13 @@ def iso_timestamp(ts: Column, zone: str = "America/New_York") -> Column:
     Example: 2015-03-10 23:41:51 in America/New_York gives
     2015-03-10T23:41:51.000-04:00.
     """
-    utc_wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), ts)
-    offset = F.timestamp_diff("SECOND", utc_wall, ts)
+    offset = seconds_between(F.convert_timezone(F.lit(zone), F.lit("UTC"), ts), ts)
     magnitude = F.abs(offset)
     sign = F.when(offset < 0, F.lit("-")).otherwise(F.lit("+"))
     hh = F.lpad((magnitude / 3600).cast("int").cast("string"), 2, "0")
     mm = F.lpad(((magnitude % 3600) / 60).cast("int").cast("string"), 2, "0")
-    return F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS"), sign, hh, F.lit(":"), mm)
+    millis = F.rpad(F.substring(ts.cast("string"), 21, 3), 3, "0")
+    return F.concat(F.replace(wall_text(ts), F.lit(" "), F.lit("T")), F.lit("."), millis, sign, hh, F.lit(":"), mm)
 
 
 def hour_start(ts: Column) -> Column:

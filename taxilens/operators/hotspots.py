@@ -37,6 +37,15 @@ def fit_kmeans(rows: DataFrame, features: list[str], k: int, max_iter: int,
     return KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="features").fit(vectors)
 
 
+def fit_converged(rows: DataFrame, features: list[str], k: int, max_iter: int = 1000) -> KMeansModel:
+    """k-means until no row changes its nearest centre; the limit doubles until a fit ends below it."""
+    while True:
+        model = fit_kmeans(rows, features, k, max_iter)
+        if model.summary.numIter < max_iter:
+            return model
+        max_iter *= 2
+
+
 def sorted_centres(model: KMeansModel) -> list[tuple[float, ...]]:
     """Centres ordered by their coordinates, giving repeatable cluster numbers."""
     return sorted(tuple(float(v) for v in c) for c in model.clusterCenters())
@@ -84,8 +93,7 @@ def centre_name(feature: str) -> str:
     return "center_" + feature.removeprefix("pickup_")
 
 
-def elbow(rows: DataFrame, features: list[str], ks: range, max_iter: int = 1000,
-          parallelism: int = 4) -> DataFrame:
+def elbow(rows: DataFrame, features: list[str], ks: range, parallelism: int = 4) -> DataFrame:
     """Converged k-means for each k: one row per (k, cluster) with centre, size and cost.
 
     Pass a cached input: every fit reads it.  The fits are independent, so up
@@ -95,7 +103,7 @@ def elbow(rows: DataFrame, features: list[str], ks: range, max_iter: int = 1000,
     """
     cached = rows
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = {k: pool.submit(fit_kmeans, cached, features, k, max_iter) for k in ks}
+        futures = {k: pool.submit(fit_converged, cached, features, k) for k in ks}
         fits = {k: sorted_centres(f.result()) for k, f in futures.items()}
     per_k = F.array(*[F.struct(F.lit(k).alias("k"), nearest(features, c).alias("n")) for k, c in fits.items()])
     exploded = cached.select(F.explode(per_k).alias("e"))

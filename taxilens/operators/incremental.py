@@ -9,7 +9,8 @@ arrived in, deliveries the number of rows that carried it.  Hence
 * a re-sent row inserts nothing new (its identity already has a first batch),
 * rerunning a committed batch is skipped, and rerunning an uncommitted one
   rewrites the same partition,
-* a restart resumes after the last committed batch,
+* a restart resumes with the batches that are not committed yet, in ascending order,
+  whether they are newer than the last commit or arrived late,
 * grouping batches into runs does not change the result.
 
 Each merge touches only its own batch's rows; nothing rewrites the store.
@@ -55,21 +56,21 @@ class BatchStore:
         return done[-1] if done else None
 
     def merge(self, source: DataFrame, batches: list[int] | None = None) -> list[int]:
-        """Merge the given batches of ``source`` (default: all after the last commit) in one run."""
-        last = self.last_committed()
+        """Merge the given batches of ``source`` (default: all) that are not committed yet, oldest first.
+
+        Each batch is written and committed before the next, so an interrupted run loses one batch at most.
+        """
         if batches is None:
             found = source.select(BATCH).distinct().where(F.col(BATCH).isNotNull()).collect()
-            batches = sorted(r[0] for r in found)
+            batches = [r[0] for r in found]
         done = set(self.committed())
-        todo = [b for b in sorted(batches) if b not in done and (last is None or b > last)]
-        if not todo:
-            return []
-        rows = source.where(F.col(BATCH).isin(todo))
-        counts = rows.groupBy(BATCH, *self.identity).agg(F.count(F.lit(1)).alias("rows"))
-        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(BATCH).parquet(self._log))
-        self.spark.createDataFrame([(b,) for b in todo], f"{BATCH} int") \
-            .write.mode("append").parquet(self._commits)
+        todo = sorted(set(batches) - done)
+        for batch in todo:
+            rows = source.where(F.col(BATCH) == batch)
+            counts = rows.groupBy(BATCH, *self.identity).agg(F.count(F.lit(1)).alias("rows"))
+            (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                   .partitionBy(BATCH).parquet(self._log))
+            self.spark.createDataFrame([(batch,)], f"{BATCH} int").write.mode("append").parquet(self._commits)
         return todo
 
     def view(self) -> DataFrame:

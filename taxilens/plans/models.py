@@ -135,7 +135,7 @@ def dropoff_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = enriched(spark, data_dir).where(F.col("dropoff_borough").isin(2, 3, 4, 5))
     rows = hotspots.feature_rows(fact, hotspots.DROPOFF_FEATURES).persist()
     try:
-        model = hotspots.fit_kmeans(rows, hotspots.DROPOFF_FEATURES, k=3, max_iter=1000)
+        model = hotspots.fit_converged(rows, hotspots.DROPOFF_FEATURES, k=3)
         model.write().save(work_path(spark, "dropoff_hotspot_model"))
         centres = hotspots.sorted_centres(model)
         summary = hotspots.assignment_summary(rows, hotspots.DROPOFF_FEATURES, centres)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from taxilens.functions.calendar import wall_text
+
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -57,7 +59,7 @@ def tuple_text(df: DataFrame, formats: dict | None = None) -> DataFrame:
         if f.name in formats:
             text = formats[f.name]
         elif isinstance(f.dataType, TimestampNTZType):
-            text = F.date_format(F.col(f.name), TIMESTAMP_TEXT)
+            text = wall_text(F.col(f.name))
         else:
             text = F.col(f.name).cast("string")
         fields.append(F.coalesce(text, F.lit("")))
