@@ -69,13 +69,15 @@ def _consistent(shared: DataFrame, docs: DataFrame, benchmark: DataFrame) -> Dat
 
     Each slot value of the item must map to one value in the document, in at least ``MIN_SHARE`` of the slots.
     """
-    doc_words = docs.select("doc_id", words(F.col("text").cast("string")).alias("doc_words"))
     item_words = benchmark.select("item_id", words(F.col("text").cast("string")).alias("item_words"),
                                   words(template(F.col("text").cast("string"))).alias("item_template"))
     at = F.explode(F.sequence(F.lit(0), F.lit(WINDOW_WORDS - 1)))
-    slots = (shared.join(item_words, "item_id")
-             .where(F.exists("item_template", lambda word: word.contains(PLACEHOLDER)))
-             .join(doc_words, "doc_id")
+    slotted = stage(shared.join(item_words, "item_id")
+                    .where(F.exists("item_template", lambda word: word.contains(PLACEHOLDER))), "slotted-windows")
+    # The staged table's size is known, so that few such windows are sent to the texts and not the texts to them.
+    doc_words = (docs.join(slotted.select("doc_id").distinct(), "doc_id", "left_semi")
+                 .select("doc_id", words(F.col("text").cast("string")).alias("doc_words")))
+    slots = (slotted.join(doc_words, "doc_id")
              .select("doc_id", "item_id", "place", "doc_place", "item_words", "item_template", "doc_words", at.alias("at"))
              .where(F.get("item_template", F.col("place") + F.col("at")).contains(PLACEHOLDER))
              .select("doc_id", "item_id", F.get("item_words", F.col("place") + F.col("at")).alias("value"),
