@@ -46,20 +46,20 @@ DISGUISES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7"
                            "*": None, ".": None, "-": None, "_": None})
 
 _LETTERS = re.compile(r"[^\W\d_]+")
-_DISGUISED = re.compile(r"[^\W\d_]+(?:[0-9@$!*._-]+[^\W\d_]+)+")
+_DISGUISED = re.compile(r"\b[^\W\d_]++(?:[0-9@$!*._-]++[^\W\d_]++)++")
 
 
 def features(text: str | None, lexicon: frozenset[str]) -> list[float]:
     """Dense features of a whole text; an empty text gives zeros."""
     text = text or ""
-    low = text.lower()
-    words = _LETTERS.findall(low)
+    spelled = _LETTERS.findall(text)
+    words = [word.lower() for word in spelled]
     n = max(1, len(words))
     hits = [i for i, word in enumerate(words) if word in lexicon]
-    disguised = [w.translate(DISGUISES) for w in _DISGUISED.findall(low)]
+    disguised = [w.translate(DISGUISES) for w in _DISGUISED.findall(text.lower())]
     hidden = sum(word in lexicon for word in disguised)
     near = sum(any(word in SECOND_PERSON for word in words[max(0, i - 5):i + 6]) for i in hits)
-    upper = sum(map(str.isupper, _LETTERS.findall(text))) if text != low else 0
+    upper = sum(map(str.isupper, spelled))
     return [
         100 * (len(hits) + hidden) / n,
         float(np.log1p(len(hits) + hidden)),
