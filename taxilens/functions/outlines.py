@@ -1,0 +1,128 @@
+"""Exact decisions about segments and shape outlines.
+
+Coordinates are taken as the exact values of their doubles.  Floating point settles all clear cases at
+once for a whole outline; the few edges whose position rounding leaves open are decided in rational
+arithmetic, so shapes that touch, or miss each other by the smallest gap, are told apart.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import pairwise
+
+import numpy as np
+
+_EPS = np.finfo(float).eps
+
+
+def _signs(x: np.ndarray, y: np.ndarray, origin: tuple, way: tuple) -> np.ndarray:
+    """On which side of ``origin`` points lie along ``way``: 1, -1, or 0 where rounding leaves it open."""
+    (ox, oy), (wx, wy) = origin, way
+    value = (x - ox) * wx + (y - oy) * wy
+    doubt = 8 * _EPS * ((np.abs(x) + abs(ox)) * abs(wx) + (np.abs(y) + abs(oy)) * abs(wy))
+    return np.where(np.abs(value) > doubt, np.sign(value), 0)
+
+
+def _meeting(start: tuple, end: tuple, edge: list[float]) -> set[Fraction]:
+    """Where an edge meets a segment, from 0 at the segment's start to 1 at its end; an overlap gives both its ends."""
+    ax, ay, bx, by, px, py, qx, qy = map(Fraction, (*start, *end, *edge))
+    dx, dy = bx - ax, by - ay
+
+    def along(x: Fraction, y: Fraction) -> Fraction:
+        return ((x - ax) * dx + (y - ay) * dy) / (dx * dx + dy * dy)
+
+    p, q = (px - ax) * dy - (py - ay) * dx, (qx - ax) * dy - (qy - ay) * dx
+    if p == q == 0:
+        low, high = sorted((along(px, py), along(qx, qy)))
+        return {max(low, Fraction(0)), min(high, Fraction(1))} if low <= 1 and high >= 0 else set()
+    if p == q or p * q > 0:
+        return set()
+    share = p / (p - q)
+    place = along(px + share * (qx - px), py + share * (qy - py))
+    return {place} if 0 <= place <= 1 else set()
+
+
+class Outline:
+    """The boundary edges of a shape; its inside is what an odd number of edges separates from far away."""
+
+    def __init__(self, coordinates: np.ndarray):
+        """``coordinates`` lists x1, y1, x2, y2 of every edge, one after the other."""
+        edges = np.asarray(coordinates, dtype=float).reshape(-1, 4)
+        self.edges = edges[(edges[:, :2] != edges[:, 2:]).any(axis=1)]
+
+    def segments(self) -> list[tuple[tuple, tuple]]:
+        return [((x1, y1), (x2, y2)) for x1, y1, x2, y2 in self.edges.tolist()]
+
+    def meetings(self, start: tuple, end: tuple) -> set[Fraction]:
+        """Every place where the outline meets a segment, from 0 to 1 along it."""
+        x1, y1, x2, y2 = self.edges.T
+        (ax, ay), (bx, by) = start, end
+        across = (ay - by, bx - ax)
+        near = ((np.minimum(x1, x2) <= max(ax, bx)) & (np.maximum(x1, x2) >= min(ax, bx))
+                & (np.minimum(y1, y2) <= max(ay, by)) & (np.maximum(y1, y2) >= min(ay, by))
+                & (_signs(x1, y1, start, across) * _signs(x2, y2, start, across) < 1))
+        return set().union(*[_meeting(start, end, edge) for edge in self.edges[near].tolist()])
+
+    def sides(self, point: tuple[Fraction, Fraction], way: tuple[Fraction, Fraction]) -> tuple[bool, bool]:
+        """Whether the shape holds the area just left and just right of a point on a path along ``way``.
+
+        The path must not meet the outline at the point, except by running along it.  Edges are counted
+        on both halves of the line through the point across the path.
+        """
+        x1, y1, x2, y2 = self.edges.T
+        at, along = tuple(map(float, point)), tuple(map(float, way))
+        left_way = (-along[1], along[0])
+        ahead = _signs(x1, y1, at, along) * _signs(x2, y2, at, along)
+        first, second = _signs(x1, y1, at, left_way), _signs(x2, y2, at, left_way)
+        left = int(((ahead < 0) & (first > 0) & (second > 0)).sum())
+        right = int(((ahead < 0) & (first < 0) & (second < 0)).sum())
+        (px, py), (wx, wy) = point, way
+        for edge in self.edges[(ahead == 0) | ((ahead < 0) & (first * second < 1))].tolist():
+            ax, ay, bx, by = map(Fraction, edge)
+            a, b = (ax - px) * wx + (ay - py) * wy, (bx - px) * wx + (by - py) * wy
+            if (a > 0) != (b > 0):
+                share = a / (a - b)
+                height = (ay + share * (by - ay) - py) * wx - (ax + share * (bx - ax) - px) * wy
+                left += height > 0
+                right += height < 0
+        return left % 2 == 1, right % 2 == 1
+
+
+def pieces(start: tuple, end: tuple, *outlines: Outline) -> Iterator[list[tuple[bool, bool]]]:
+    """Cut a segment wherever it meets an outline; per piece, the sides of each outline next to it."""
+    ax, ay, bx, by = map(Fraction, (*start, *end))
+    way = (bx - ax, by - ay)
+    cuts = {Fraction(0), Fraction(1)}.union(*[outline.meetings(start, end) for outline in outlines])
+    for low, high in pairwise(sorted(cuts)):
+        middle = (low + high) / 2
+        point = (ax + middle * way[0], ay + middle * way[1])
+        yield [outline.sides(point, way) for outline in outlines]
+
+
+def separating_edges(outline: Outline) -> list[bool]:
+    """Per edge: is the shape on just one side of it, and does no other edge meet it between its ends?"""
+    return [outline.meetings(*edge) <= {0, 1} and all(left != right for ((left, right),) in pieces(*edge, outline))
+            for edge in outline.segments()]
+
+
+def crosses(start: tuple, end: tuple, outline: Outline) -> bool:
+    """Does a segment run through both the inside and the outside of a shape?"""
+    seen = {sides for (sides,) in pieces(start, end, outline)}
+    return {(True, True), (False, False)} <= seen
+
+
+def relation(a: Outline, b: Outline) -> tuple[bool, bool, bool, bool]:
+    """Whether two outlines meet, whether the insides meet, and whether each shape has inside that the other lacks."""
+    meet = any(b.meetings(*edge) for edge in a.segments())
+    shared = only_a = only_b = False
+    for outline in (a, b):
+        for edge in outline.segments():
+            for sides in pieces(*edge, a, b):
+                for in_a, in_b in zip(*sides):
+                    shared |= in_a and in_b
+                    only_a |= in_a and not in_b
+                    only_b |= in_b and not in_a
+            if shared and only_a and only_b:
+                return meet, True, True, True
+    return meet, shared, only_a, only_b

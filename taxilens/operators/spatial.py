@@ -34,11 +34,15 @@ MAX_BROADCAST_EDGES = 2_000_000
 
 # ---------------------------------------------------------------- zone geometry
 
+def _steps(ring: Column) -> Column:
+    """Positions of a ring's edges; a ring of one position has none."""
+    return F.when(F.size(ring) >= 2, F.sequence(F.lit(0), F.size(ring) - 2)).otherwise(F.array().cast("array<int>"))
+
+
 def _ring_twice_area(ring: Column) -> Column:
     """Shoelace sum of a closed ring (twice its signed area)."""
-    steps = F.sequence(F.lit(0), F.size(ring) - 2)
     return F.aggregate(
-        steps, F.lit(0.0),
+        _steps(ring), F.lit(0.0),
         lambda acc, i: acc + ring[i][0] * ring[i + 1][1] - ring[i + 1][0] * ring[i][1])
 
 
@@ -86,9 +90,7 @@ def band_of(lat: Column, band_height: float = BAND_HEIGHT) -> Column:
 
 
 def _ring_edges(ring: Column) -> Column:
-    steps = F.when(F.size(ring) >= 2, F.sequence(F.lit(0), F.size(ring) - 2)).otherwise(
-        F.array().cast("array<int>"))
-    return F.transform(steps, lambda i: F.struct(
+    return F.transform(_steps(ring), lambda i: F.struct(
         ring[i][0].alias("x1"), ring[i][1].alias("y1"), ring[i + 1][0].alias("x2"), ring[i + 1][1].alias("y2")))
 
 

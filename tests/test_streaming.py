@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-from taxilens.operators import joins, reports, spatial
+from taxilens.operators import joins, reports, scoring, spatial, trips
 from taxilens.settings import work_path
 from taxilens.sources import feeds, geojson
-from taxilens.sources.tables import FARES_SCHEMA, FEED_LINES_SCHEMA, TRIPS_SCHEMA
+from taxilens.sources.tables import FARES_SCHEMA, FEED_LINES_SCHEMA, GAZETTEER_SCHEMA, RIDE_REQUESTS_SCHEMA, TRIPS_SCHEMA
 from taxilens.streaming import jobs
 from tests.geometry_helpers import box, feature
 
@@ -83,15 +83,32 @@ def test_driver_earnings_wait_for_late_partners(spark):
     assert bag(jobs.driver_earnings_result(spark, out), cols) == bag(want, cols)
 
 
-def test_zone_demand_with_lateness_bound(spark):
+def test_trip_scores_resume_and_equal_the_batch_job(spark):
     zone = geojson.zones_from_features(spark.createDataFrame(ZONES, "zone_id long, feature string"))
-    landing, out, ckpt = (work_path(spark, k) for k in ("t_landing_w", "t_demand_w", "t_demand_w_ckpt"))
-    for i, rows in enumerate(TRIPS):
-        land(spark, rows, TRIPS_SCHEMA, landing, i)
-    query = jobs.start_zone_demand(jobs.file_stream(spark, landing, TRIPS_SCHEMA), zone, out, ckpt, lateness="30 days")
-    jobs.run_available(query)
-    got = bag(jobs.zone_demand_result(spark, out), ["zone_id", "hour", "pickups", "passengers"])
-    assert sum(n for (_, _, n, _) in got.elements()) == sum(len(rows) for rows in TRIPS)
+    tl, fl, out, ckpt = (work_path(spark, k) for k in ("t_score_tl", "t_score_fl", "t_score", "t_score_ckpt"))
+    for i in range(3):
+        land(spark, TRIPS[i], TRIPS_SCHEMA, tl, i)
+        land(spark, FARES[i], FARES_SCHEMA, fl, i)
+        jobs.run_available(jobs.start_trip_scores(jobs.file_stream(spark, tl, TRIPS_SCHEMA),
+                                                  jobs.file_stream(spark, fl, FARES_SCHEMA), zone, out, ckpt))
+    joined = joins.trip_fare_join(spark.createDataFrame([r for rows in TRIPS for r in rows], TRIPS_SCHEMA),
+                                  spark.createDataFrame([r for rows in FARES for r in rows], FARES_SCHEMA))
+    want = scoring.trip_scores(trips.enriched_trips(joined, zone))
+    assert bag(jobs.trip_scores_result(spark, out), want.columns) == bag(want, want.columns)
+    assert want.count() == 5
+
+
+def test_request_ratings_resume_without_rating_twice(spark):
+    zone = geojson.zones_from_features(spark.createDataFrame(ZONES, "zone_id long, feature string"))
+    # Made-up addresses and requests.
+    addresses = spark.createDataFrame([("1 a st", 1, 0.5, 0.5), ("2 b st", 1, 0.6, 1.5)], GAZETTEER_SCHEMA)
+    landing, out, ckpt = (work_path(spark, k) for k in ("t_req", "t_req_out", "t_req_ckpt"))
+    for i in range(2):
+        land(spark, [(i, T0, "1 A St", "2 b st", 1, 3, 600, None, None, None, None)], RIDE_REQUESTS_SCHEMA, landing, i)
+        jobs.run_available(jobs.start_request_ratings(
+            jobs.file_stream(spark, landing, RIDE_REQUESTS_SCHEMA), addresses, zone, out, ckpt))
+    rated = jobs.request_ratings_result(spark, out).collect()
+    assert sorted(r["request_id"] for r in rated) == [0, 1] and all(r["rating"] is not None for r in rated)
 
 
 def test_feed_ingest_classifies_each_line_once_across_restarts(spark):
