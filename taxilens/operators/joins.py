@@ -8,9 +8,11 @@ splits any partition that still ends up hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxilens.functions.calendar import wall_text
+
 JOIN_KEY = ["medallion", "pickup_datetime"]
 
 TRIP_SIDE = [
@@ -58,3 +60,35 @@ def duplicate_join_keys(trips: DataFrame, fares: DataFrame) -> DataFrame:
         F.coalesce("fare_rows", F.lit(0)).alias("fare_rows"))
     return (both.where((F.col("trip_rows") > 1) | (F.col("fare_rows") > 1))
                 .withColumn("joined_rows", F.col("trip_rows") * F.col("fare_rows")))
+
+
+def trip_fare_reconciliation(trips: DataFrame, fares: DataFrame) -> DataFrame:
+    """Every trip once, with its own fare where that is beyond doubt.
+
+    A trip and a fare of one vehicle are candidates for each other when their pickup times differ by at
+    most a second.  They match when neither has another candidate.  Both sides are counted per vehicle
+    and pickup time before they meet, so repeated keys do not multiply.
+    """
+    trips, fares = trips.drop("load_batch").distinct(), fares.drop("load_batch").distinct()
+    second = F.make_dt_interval(secs=F.lit(1))
+    trip_keys = trips.groupBy(*JOIN_KEY).agg(F.count(F.lit(1)).alias("trips")).withColumn(
+        "second", wall_text(F.col("pickup_datetime")))
+    at = F.col("fare_pickup")
+    fare_keys = (fares.groupBy("medallion", F.col("pickup_datetime").alias("fare_pickup"))
+                 .agg(F.count(F.lit(1)).alias("fares"), F.min(F.struct("hack_license", "total_amount")).alias("fare"))
+                 .withColumn("near", F.explode(F.array(at - second, at, at + second)))
+                 .withColumn("second", wall_text(F.col("near"))).drop("near"))
+    near = F.col("pickup_datetime").between(at - second, at + second)
+    pairs = trip_keys.join(fare_keys, ["medallion", "second"]).where(near)
+    rivals = F.sum("trips").over(Window.partitionBy("medallion", "fare_pickup"))
+    found = (pairs.withColumn("rivals", rivals).groupBy(*JOIN_KEY)
+             .agg(F.sum("fares").alias("candidates"), F.max("rivals").alias("rivals"),
+                  F.min("fare_pickup").alias("fare_pickup"), F.min("fare").alias("fare")))
+    matched = (F.col("candidates") == 1) & (F.col("rivals") == 1)
+    status = F.when(F.col("candidates").isNull(), "missing").when(matched, "matched").otherwise("ambiguous")
+    return trips.join(found, JOIN_KEY, "left").select(
+        "medallion", "hack_license", "pickup_datetime", "dropoff_datetime",
+        F.coalesce("candidates", F.lit(0)).alias("candidates"), status.alias("status"),
+        F.when(matched, F.col("fare_pickup")).alias("fare_pickup"),
+        F.when(matched, F.col("fare.hack_license") == F.col("hack_license")).alias("same_driver"),
+        F.when(matched, F.col("fare.total_amount")).alias("total_amount"))

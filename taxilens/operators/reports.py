@@ -255,6 +255,20 @@ def hourly_zone_demand(tagged: DataFrame, zone_col: str = "zone_id") -> DataFram
         F.count(F.lit(1)).alias("pickups"), F.sum("passenger_count").cast("long").alias("passengers"))
 
 
+def zone_heatmap(tagged: DataFrame) -> DataFrame:
+    """Pickups per zone, weekday and time slot, and their share of the zone's pickups; empty cells included."""
+    ts = F.col("pickup_datetime")
+    cells = (tagged.where(F.col("zone_id").isNotNull())
+             .groupBy("zone_id", day_code(ts).alias("day_code"), slot_code(ts).alias("slot_code")).agg(F.count(F.lit(1)).alias("n")))
+    # At most 28 cells a zone meet here.
+    zones = cells.groupBy("zone_id").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(
+        F.struct(F.struct("day_code", "slot_code"), "n"))).alias("counts"))
+    grid = zones.select("*", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("day_code")).select(
+        "*", F.explode(F.sequence(F.lit(1), F.lit(4))).alias("slot_code"))
+    pickups = F.coalesce(F.try_element_at("counts", F.struct("day_code", "slot_code")), F.lit(0))
+    return grid.select("zone_id", "day_code", "slot_code", pickups.alias("pickups"), (pickups / F.col("total")).alias("share"))
+
+
 FARE_PARTS = ["fare_amount", "surcharge", "mta_tax", "tip_amount", "tolls_amount"]
 
 

@@ -6,10 +6,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilens.functions.calendar import wall_date
 from taxilens.operators import hotspots, regression, reports, rides, scoring
 from taxilens.plans.common import SCORES_SQL, enriched, staged_enriched, zone_table
 from taxilens.settings import work_path
-from taxilens.sources import tables
+from taxilens.sources import sinks, tables
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +87,39 @@ def request_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
                                  zone_table(spark, data_dir))
 
 
+def request_rating_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rides.rating_accuracy(request_ratings(spark, data_dir), tables.request_outcomes(spark, data_dir),
+                                 tables.fares(spark, data_dir))
+
+
+def save_fare_model(spark: SparkSession, data_dir: str, model_path: str) -> None:
+    """Train the fare model on all scored trips and save it, with its feature list, under a new path."""
+    regression.fit_linear(regression.regression_input(_scored(spark, data_dir))).write().save(model_path)
+
+
+def rate_with_model(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Rate every ride request with a saved fare model; nothing is trained."""
+    model = PipelineModel.load(model_path)
+    saved = dict(zip(regression.model_features(model), regression.model_weights(model)))
+    return rides.request_ratings(tables.ride_requests(spark, data_dir), tables.gazetteer(spark, data_dir),
+                                 zone_table(spark, data_dir), [saved[name] for name in regression.FEATURES])
+
+
+def trained_request_ratings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train and save the fare model, then rate every ride request with the saved model."""
+    model_path = model_path or work_path(spark, "fare_model")
+    save_fare_model(spark, data_dir, model_path)
+    return rate_with_model(spark, data_dir, model_path)
+
+
+def regression_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fare model's errors on each week that it has not seen, Monday to Sunday by drop-off date."""
+    day = wall_date(F.col("dropoff_datetime"))
+    known = scoring.known_routes(enriched(spark, data_dir)).withColumn("week_start", F.date_sub(day, F.weekday(day)))
+    rows = regression.regression_input(known, keep=("week_start",))
+    return regression.weekly_backtest(sinks.stage_parquet(rows, work_path(spark, "backtest_rows")))
+
+
 # ---- hotspots
 
 def _fenced(spark: SparkSession, data_dir: str) -> DataFrame:

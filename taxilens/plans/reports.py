@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.operators import joins, relations, reports, scoring, spatial, trips as trip_ops
+from taxilens.operators import joins, pooling, relations, reports, scoring, spans, spatial, trips as trip_ops
 from taxilens.plans.common import (
     FACT_SQL,
     SCORES_SQL,
@@ -17,7 +17,7 @@ from taxilens.plans.common import (
     zone_table,
 )
 from taxilens.settings import work_path
-from taxilens.sources import tables
+from taxilens.sources import sinks, tables
 
 
 def _scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -56,8 +56,8 @@ def score_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_extents(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats, scores = _scores(spark, data_dir)
-    return reports.metric_extents(stats, scores)
+    stats = sinks.stage_parquet(scoring.group_stats(enriched(spark, data_dir)), work_path(spark, "group_stats"))
+    return reports.metric_extents(stats, scoring.group_scores(scoring.group_ratios(stats)))
 
 
 # ---- per-trip views
@@ -129,6 +129,35 @@ def hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_zone_demand(tagged)
 
 
+def zone_hourly_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    index, h = spatial.prepare_index(zone_table(spark, data_dir))
+    return reports.zone_heatmap(spatial.tag_first_zone(
+        tables.trips(spark, data_dir), index, h, "pickup_longitude", "pickup_latitude", "zone_id"))
+
+
+def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spans.driver_shifts(trip_ops.plausible_duration(joined_trips(spark, data_dir)))
+
+
+def medallion_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spans.medallion_utilization(tables.trips(spark, data_dir))
+
+
+def dropoff_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+    index, h = spatial.prepare_index(zone_table(spark, data_dir))
+    once = spans.without_resends(spans.rides(tables.trips(spark, data_dir)))
+    return spans.dropoff_prospects(spatial.tag_first_zone(
+        once, index, h, "dropoff_longitude", "dropoff_latitude", "dropoff_zone_id"))
+
+
+def poolable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pooling.poolable_trips(tables.trips(spark, data_dir))
+
+
+def trip_fare_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return joins.trip_fare_reconciliation(tables.trips(spark, data_dir), tables.fares(spark, data_dir))
+
+
 def fare_component_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag fares whose parts do not add up, written to a data-quality table."""
     flagged = reports.fare_component_check(tables.fares(spark, data_dir))

@@ -70,6 +70,37 @@ def zones_from_features(zones: DataFrame) -> DataFrame:
     )
 
 
+def property_map(feature: Column) -> Column:
+    """All properties of a GeoJSON feature text by name, each as a variant."""
+    return F.try_variant_get(F.parse_json(feature), "$.properties", "map<string,variant>")
+
+
+def optional_property(feature: Column, name: str) -> Column:
+    """A feature's property as a variant; null when the feature has none of that name."""
+    return F.try_element_at(property_map(feature), F.lit(name))
+
+
+def required_property(feature: Column, name: str) -> Column:
+    """A feature's property as a variant; fails when the feature has none of that name."""
+    properties = property_map(feature)
+    return F.when(F.map_contains_key(properties, name), F.try_element_at(properties, F.lit(name))).otherwise(
+        F.raise_error(F.lit(f"GeoJSON feature without property {name!r}")))
+
+
+def zone_properties(zones: DataFrame) -> DataFrame:
+    """One row per property of every ``(zone_id, feature)`` row, with its JSON type, value and JSON text."""
+    members = zones.select("zone_id", F.explode(property_map(F.col("feature"))).alias("property", "value"))
+    value, kind = F.col("value"), F.schema_of_variant("value")
+    name = (F.when(value.isNull() | (kind == "VOID"), "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+            .when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object").otherwise("number"))
+    return members.withColumn("type", name).select(
+        "zone_id", "property", "type",
+        F.when(F.col("type") == "string", F.try_variant_get("value", "$", "string")).alias("text"),
+        F.when(F.col("type") == "number", F.try_variant_get("value", "$", "double")).alias("number"),
+        F.when(F.col("type") == "boolean", F.try_variant_get("value", "$", "boolean")).alias("flag"),
+        F.coalesce(F.to_json("value"), F.lit("null")).alias("json"))
+
+
 def geometry_json(geom_type: Column, parts: Column) -> Column:
     """GeoJSON text of a Polygon or MultiPolygon geometry."""
     coords = F.when(geom_type == "Polygon", F.to_json(F.element_at(parts, 1))).otherwise(F.to_json(parts))

@@ -49,6 +49,7 @@ RIDE_REQUESTS_SCHEMA = _schema(
     ("pickup_latitude", D), ("pickup_longitude", D), ("dropoff_latitude", D),
     ("dropoff_longitude", D),
 )
+REQUEST_OUTCOMES_SCHEMA = _schema(("request_id", L), ("medallion", S), ("pickup_datetime", T))
 
 SCHEMAS = {
     "trips": TRIPS_SCHEMA,
@@ -57,6 +58,7 @@ SCHEMAS = {
     "zones": ZONES_SCHEMA,
     "gazetteer": GAZETTEER_SCHEMA,
     "ride_requests": RIDE_REQUESTS_SCHEMA,
+    "request_outcomes": REQUEST_OUTCOMES_SCHEMA,
 }
 
 
@@ -91,3 +93,7 @@ def gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ride_requests")
+
+
+def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "request_outcomes")
