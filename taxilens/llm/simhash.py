@@ -151,6 +151,8 @@ def keep_one_per_component(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Rows that repeat a ``doc_id`` are one document and leave or stay together.
     """
-    found = near_duplicates(docs)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(stage(kept, "kept"), docs["doc_id"].eqNullSafe(F.col("_kept")), "left_semi")
+    stays = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    decided = near_duplicates(docs).groupBy(F.col("doc_id").alias("_dropped")).agg(stays.alias("stays"))
+    # Fewer documents leave than stay, so their ids can be sent to the texts for longer before texts must move.
+    dropped = stage(decided.where("not stays").select("_dropped"), "dropped")
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_dropped")), "left_anti")
