@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 BATCH = "load_batch"
 
@@ -32,6 +33,7 @@ class BatchStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.identity = identity
+        self._columns: StructType | None = None
 
     @property
     def _log(self) -> str:
@@ -60,6 +62,7 @@ class BatchStore:
 
         Each batch is written and committed before the next, so an interrupted run loses one batch at most.
         """
+        self._columns = source.select(*self.identity).schema
         if batches is None:
             found = source.select(BATCH).distinct().where(F.col(BATCH).isNotNull()).collect()
             batches = [r[0] for r in found]
@@ -74,7 +77,10 @@ class BatchStore:
         return todo
 
     def view(self) -> DataFrame:
-        """One row per stored identity with first_batch and deliveries."""
+        """One row per stored identity with first_batch and deliveries; no rows after merging an empty source."""
+        if self._columns is not None and not self.committed():
+            empty = StructType(list(self._columns)).add("first_batch", IntegerType()).add("deliveries", LongType())
+            return self.spark.createDataFrame([], empty)
         log = self.spark.read.parquet(self._log)
         done = self.spark.read.parquet(self._commits).select(BATCH).distinct()
         committed_log = log.join(F.broadcast(done), BATCH, "left_semi")

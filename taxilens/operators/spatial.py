@@ -341,14 +341,16 @@ def outside_all_zones(df: DataFrame, index: DataFrame, grid: Grid, lon: str, lat
 
 
 def zone_distances(points: DataFrame, zone: DataFrame, lon: str, lat: str, radius: float,
-                   band_height: float = BAND_HEIGHT,
+                   band_height: float | None = None,
                    max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> DataFrame:
     """(point, zone_id, distance) for zones within ``radius`` of each point.
 
     Distance is 0 inside or on the boundary, else the distance to the nearest
     edge.  Edges are banded with the radius as padding, so every edge within
-    reach of a point sits in the point's band.
+    reach of a point sits in the point's band.  Bands are at least as high as the
+    radius, which keeps the copies of a short edge to three or four.
     """
+    band_height = band_height or max(BAND_HEIGHT, radius)
     index, grid = prepare_index(zone, band_height, pad=radius, max_broadcast_edges=max_broadcast_edges)
     tag = "dist"
     joined = _join_band(points, index, grid, lon, lat, tag)

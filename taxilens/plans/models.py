@@ -18,24 +18,24 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.trip_scores(staged_enriched(spark, data_dir))
 
 
-def _fit_and_save(spark: SparkSession, data_dir: str, label: str) -> PipelineModel:
+def _fit_and_save(spark: SparkSession, data_dir: str, label: str, path: str | None) -> PipelineModel:
     rows = regression.regression_input(_scored(spark, data_dir), label).persist()
     try:
         model = regression.fit_linear(rows)
     finally:
         rows.unpersist()
-    model.write().save(work_path(spark, f"fare_model_{label}"))
+    model.write().save(path or work_path(spark, f"fare_model_{label}"))
     return model
 
 
-def regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the fare model on scored trips (label: truncated total) and save it."""
-    return regression.weights_table(_fit_and_save(spark, data_dir, "total_amount"))
+def regression_fit(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Fit the fare model on scored trips (label: truncated total) and save it, at ``path`` where given."""
+    return regression.weights_table(_fit_and_save(spark, data_dir, "total_amount", path))
 
 
-def score_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_regression_fit(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The same model with the overall score as the label."""
-    return regression.weights_table(_fit_and_save(spark, data_dir, "overall_score"))
+    return regression.weights_table(_fit_and_save(spark, data_dir, "overall_score", path))
 
 
 def regression_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,12 +134,12 @@ def _centre_report(spark: SparkSession, rows: DataFrame, features: list[str],
         "cluster", *names, "size").orderBy("cluster")
 
 
-def hotspot_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_fit(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Three pickup hotspots: k-means with one refinement step; the model is saved."""
     rows = _fenced(spark, data_dir).persist()
     try:
         model = hotspots.fit_kmeans(rows, hotspots.PICKUP_FEATURES, k=3, max_iter=1)
-        model.write().save(work_path(spark, "hotspot_model"))
+        model.write().save(path or work_path(spark, "hotspot_model"))
         centres = hotspots.sorted_centres(model)
         out = _centre_report(spark, rows, hotspots.PICKUP_FEATURES, centres)
         out = spark.createDataFrame(out.collect(), out.schema)
@@ -164,13 +164,13 @@ def hotspot_centers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("mean_pickup_latitude").alias("mean_latitude"))
 
 
-def dropoff_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropoff_hotspots(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Three converged hotspots of drop-offs outside Manhattan; the model is saved."""
     fact = enriched(spark, data_dir).where(F.col("dropoff_borough").isin(2, 3, 4, 5))
     rows = hotspots.feature_rows(fact, hotspots.DROPOFF_FEATURES).persist()
     try:
         model = hotspots.fit_converged(rows, hotspots.DROPOFF_FEATURES, k=3)
-        model.write().save(work_path(spark, "dropoff_hotspot_model"))
+        model.write().save(path or work_path(spark, "dropoff_hotspot_model"))
         centres = hotspots.sorted_centres(model)
         summary = hotspots.assignment_summary(rows, hotspots.DROPOFF_FEATURES, centres)
         out = hotspots.centres_table(spark, centres, ["center_longitude", "center_latitude"]) \

@@ -89,8 +89,8 @@ def read_tuple_text(spark: SparkSession, path: str, schema: StructType) -> DataF
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     """Write a table partitioned by one column, replacing the whole table on rerun.
 
-    Each task writes the partitions it holds, so no single task has to carry a
-    hot partition value; the writer sorts by the partition column itself.
+    Rows are gathered by partition value first, so a value fills few files instead of one per task;
+    adaptive execution splits a value that holds too many rows for one task.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-       .partitionBy(partition_col).parquet(path))
+    (df.hint("rebalance", F.col(partition_col)).write.mode("overwrite")
+       .option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(path))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from taxilens.operators import joins
 from taxilens.operators.incremental import BatchStore
-from taxilens.plans import storage
+from taxilens.plans import feeds as feed_jobs
+from taxilens.plans import models, storage
 from taxilens.settings import work_path
 from taxilens.sources import geojson, sinks, tables
 
@@ -85,3 +86,51 @@ def test_store_laws(spark, sf001):
     want = trips.groupBy(*storage.TRIP_IDENTITY).agg(F.min("load_batch").alias("first_batch"),
                                                      F.count(F.lit(1)).alias("deliveries"))
     assert _store_result(one_run) == multiset(want.select(*storage.TRIP_IDENTITY, "first_batch", "deliveries"))
+
+
+def test_named_store_resumes_in_a_second_run(spark, sf001):
+    path = work_path(spark, "named_store")
+    trips = tables.trips(spark, sf001)
+    BatchStore(spark, path, storage.TRIP_IDENTITY).merge(trips, [3, 1])
+    resumed = multiset(storage.incremental_trip_load(spark, sf001, path))
+    assert resumed == multiset(storage.incremental_trip_load(spark, sf001, path))
+    assert resumed == multiset(storage.incremental_trip_load(spark, sf001))
+
+
+def test_store_of_an_empty_source_is_empty(spark, sf001):
+    store = BatchStore(spark, work_path(spark, "empty_store"), storage.TRIP_IDENTITY)
+    assert store.merge(tables.trips(spark, sf001).limit(0)) == []
+    assert store.view().columns == [*storage.TRIP_IDENTITY, "first_batch", "deliveries"]
+    assert store.view().count() == 0
+
+
+def test_partitioned_write_replaces_on_rerun_and_fills_few_files(spark, sf001):
+    path = work_path(spark, "named_partitions")
+    first = multiset(storage.enriched_partitioned_write(spark, sf001, path))
+    assert first == multiset(storage.enriched_partitioned_write(spark, sf001, path))
+    df = spark.range(0, 800, numPartitions=8).select("id", (F.col("id") % 4).alias("part"))
+    sinks.write_partitioned(df, path + "_small", "part")
+    assert len(spark.read.parquet(path + "_small").inputFiles()) == 4
+
+
+def test_feed_table_keeps_each_line_once(spark, sf001):
+    path = work_path(spark, "named_feed")
+    accepted = feed_jobs.trip_csv_scan(spark, sf001, path).count()
+    rejects = feed_jobs.feed_rejects(spark, sf001).where("feed = 'trip'")
+    kept = spark.read.parquet(path)
+    assert kept.where("status = 'accepted'").count() == accepted > 0
+    stored = kept.where("status = 'rejected'").select("file_name", "line_no", "feed", "line", "reason")
+    assert multiset(stored) == multiset(rejects)
+
+
+def test_zone_files_and_collection_keep_every_zone(spark, sf001):
+    scanned = storage.geojson_zone_scan(spark, sf001)
+    assert multiset(storage.geojson_zone_sink(spark, sf001)) == multiset(scanned)
+    assert storage.geometry_collection_scan(spark, sf001).count() == scanned.count()
+
+
+def test_fitted_models_are_saved_where_named(spark, sf001):
+    path = work_path(spark, "named_model")
+    weights = models.regression_fit(spark, sf001, path)
+    assert weights.count() > 0
+    assert models.rate_with_model(spark, sf001, path).count() == tables.ride_requests(spark, sf001).count()
