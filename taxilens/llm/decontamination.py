@@ -1,14 +1,17 @@
 """Benchmark decontamination by template windows, which also finds re-parameterised questions.
 
 Numbers, names and units become typed placeholders, so a question with other values keeps its template.
-Windows of five template words are hashed and joined; a document holds an item when it has at least 80%
-of the item's windows.  Where the shared windows hold placeholders, a slot check then requires that equal
-values in the item are equal in the document too: a renamed question substitutes consistently, while
-unrelated text that only looks alike does not.
+A capital may start a name or just a sentence, and copies may change case, so every text is read in three
+ways and a window is shared if any reading agrees.  Windows of five template words are hashed and joined;
+a document holds an item when it has at least 80% of the item's windows.  Where the shared windows hold
+placeholders, a slot check then requires that equal values in the item are equal in the document too: a
+renamed question substitutes consistently, while unrelated text that only looks alike does not.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,74 +21,74 @@ WINDOW_WORDS = 5
 MIN_SHARE = 0.8
 
 NUMBER = r"[0-9]+(?:[.,:/][0-9]+)*"
-NAME = r"(?<=[\p{Ll}\p{Nd},;] )\p{Lu}\p{Ll}[\p{L}'-]*"
-UNIT = (r"(?<=\x01n )(?:mm|cm|km|m|mg|kg|g|ml|l|s|min|h|hours?|days?|weeks?|years?|minutes?|seconds?|miles?|feet|inch(?:es)?"
-        r"|percent|dollars?|euros?|pounds?|cents?|metres?|meters?|litres?|liters?|grams?)(?![\p{L}])")
+#: A capitalised word anywhere, and one that follows other words of its sentence.
+NAME = r"(?=\p{Lu})(?<![\p{L}\p{M}\p{Nd}'’-])\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}'’-]*"
+INNER_NAME = r"(?=\p{Lu})(?<=[\p{Ll}\p{Nd},;] )" + NAME
+UNIT = (r"(?i)(?<=\x01n )(?:mm|cm|km|m|mg|kg|g|ml|l|s|min|h|hours?|days?|weeks?|years?|minutes?|seconds?|miles?|feet"
+        r"|inch(?:es)?|percent|dollars?|euros?|pounds?|cents?|metres?|meters?|litres?|liters?|grams?)(?![\p{L}])")
 #: Placeholders start with a control character, so no text contains them by itself.
 PLACEHOLDER = "\x01"
 
 
-def template(text: Column) -> Column:
-    """The text with typed placeholders for numbers, names and units, otherwise in lower case.
-
-    White space is untouched: words keep their positions.
-    """
-    marked = F.regexp_replace(text, NUMBER, f"{PLACEHOLDER}n")
-    marked = F.regexp_replace(marked, UNIT, f"{PLACEHOLDER}u")
-    return F.lower(F.regexp_replace(marked, NAME, f"{PLACEHOLDER}p"))
-
+def line(text: Column) -> Column:
+    """The text with single spaces between its words and none around them; null gives an empty text."""
+    return F.trim(F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), r"[\x20\x09-\x0D]+", " "))
 
-def words(text: Column) -> Column:
-    """The text's words, in order."""
-    return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
 
+def readings(texts: DataFrame, key: str) -> DataFrame:
+    """``key``, the lower-case ``words`` of every text that has any, and its template words in three readings.
 
-def window_hashes(tokens: Column) -> Column:
-    """Hash of every window of template words; a shorter text is one window, a text without words none."""
-    count = F.size(tokens) - (WINDOW_WORDS - 1)
-    hashed = F.transform(F.sequence(F.lit(0), count - 1),
-                         lambda i: F.xxhash64(*[F.get(tokens, i + j) for j in range(WINDOW_WORDS)]))
-    return (F.when(count > 0, hashed)
-            .when(F.size(tokens) > 0, F.array(F.xxhash64(F.concat_ws(" ", tokens)))).otherwise(F.array().cast("array<bigint>")))
+    All readings have placeholders for numbers and units.  ``plain`` has no names, ``named`` takes every capitalised
+    word for one, and ``inner`` only those inside a sentence.  Words have the same positions in each.
+    """
+    marked = F.regexp_replace(F.regexp_replace("line", NUMBER, f"{PLACEHOLDER}n"), UNIT, f"{PLACEHOLDER}u")
+    marked = texts.select(key, line(F.col("text")).alias("line")).where("line <> ''").select(key, "line", marked.alias("marked"))
+    read = {"words": F.col("line"), "plain": F.col("marked"), "named": F.regexp_replace("marked", NAME, f"{PLACEHOLDER}p"),
+            "inner": F.regexp_replace("marked", INNER_NAME, f"{PLACEHOLDER}p")}
+    return marked.select(key, *[F.split(F.lower(text), " ").alias(name) for name, text in read.items()])
 
 
-def item_windows(benchmark: DataFrame) -> DataFrame:
-    """``item_id``, ``place``, ``window`` and the item's ``item_windows`` for every benchmark item with words.
+def template_windows(texts: DataFrame, key: str) -> DataFrame:
+    """``key``, ``place``, ``window`` and the text's number of ``places`` for each different reading of each window.
 
-    A leading capital is read both as the start of a sentence and as a name, because the document may
-    quote the item in the middle of a sentence.
+    A text shorter than a window is one window.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    # Two readings of the same words: as they stand, and following other words.
-    alone = benchmark.select("item_id", words(template(text)).alias("tokens"))
-    inside = benchmark.select("item_id", F.slice(words(template(F.concat(F.lit("x "), F.ltrim(text)))), 2, 1 << 30).alias("tokens"))
-    return (alone.union(inside).select("item_id", F.posexplode(window_hashes(F.col("tokens"))).alias("place", "window"),
-                                       F.greatest(F.size("tokens") - (WINDOW_WORDS - 1), F.lit(1)).alias("item_windows"))
-            .distinct())
+    def at(reading: str) -> list[Column]:
+        return [F.get(reading, F.col("place") + i) for i in range(WINDOW_WORDS)]
+
+    # Capitalised words alone, as in a heading, are no template: they count in the other readings.
+    has_words = reduce(lambda a, b: a | b, [~F.coalesce(word.contains(PLACEHOLDER), F.lit(True)) for word in at("named")])
+    hashes = F.array(F.xxhash64(*at("plain")), F.xxhash64(*at("inner")),
+                     F.when(has_words, F.xxhash64(*at("named"))).otherwise(F.xxhash64(*at("plain"))))
+    places = F.greatest(F.size("plain") - (WINDOW_WORDS - 1), F.lit(1))
+    return (readings(texts, key).select("*", places.alias("places"))
+            .select("*", F.explode(F.sequence(F.lit(0), F.col("places") - 1)).alias("place"))
+            .select(key, "place", "places", F.explode(F.array_distinct(hashes)).alias("window")))
 
 
 def _consistent(shared: DataFrame, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Pairs whose placeholders stand for different values at equal places of the item.
+    """How far the placeholders of each pair stand for the same values throughout, as ``agreeing``.
 
     Each slot value of the item must map to one value in the document, in at least ``MIN_SHARE`` of the slots.
+    A capitalised word that only opens sentences, and is the same in the document, is no substitution and not counted.
     """
-    item_words = benchmark.select("item_id", words(F.col("text").cast("string")).alias("item_words"),
-                                  words(template(F.col("text").cast("string"))).alias("item_template"))
-    at = F.explode(F.sequence(F.lit(0), F.lit(WINDOW_WORDS - 1)))
-    slotted = stage(shared.join(item_words, "item_id")
-                    .where(F.exists("item_template", lambda word: word.contains(PLACEHOLDER))), "slotted-windows")
-    # The staged table's size is known, so that few such windows are sent to the texts and not the texts to them.
-    doc_words = (docs.join(slotted.select("doc_id").distinct(), "doc_id", "left_semi")
-                 .select("doc_id", words(F.col("text").cast("string")).alias("doc_words")))
+    item_slots = (readings(benchmark, "item_id").select("*", F.posexplode("named").alias("at", "word"))
+                  .where(F.col("word").contains(PLACEHOLDER))
+                  .select("item_id", "at", F.get("words", F.col("at")).alias("value"),
+                          F.get("inner", F.col("at")).contains(PLACEHOLDER).alias("inside")))
+    within = F.explode(F.sequence(F.col("place"), F.col("place") + WINDOW_WORDS - 1))
+    slotted = stage(shared.select("doc_id", "item_id", (F.col("doc_place") - F.col("place")).alias("shift"), within.alias("at"))
+                    .distinct().join(item_slots, ["item_id", "at"]).distinct(), "slotted-words")
+    # The staged table's size is known, so that few such words are sent to the texts and not the texts to them.
+    holders = docs.join(slotted.select("doc_id").distinct(), "doc_id", "left_semi")
+    doc_words = readings(holders, "doc_id").select("doc_id", "words")
     slots = (slotted.join(doc_words, "doc_id")
-             .select("doc_id", "item_id", "place", "doc_place", "item_words", "item_template", "doc_words", at.alias("at"))
-             .where(F.get("item_template", F.col("place") + F.col("at")).contains(PLACEHOLDER))
-             .select("doc_id", "item_id", F.get("item_words", F.col("place") + F.col("at")).alias("value"),
-                     F.get("doc_words", F.col("doc_place") + F.col("at")).alias("used"),
-                     (F.col("doc_place") - F.col("place")).alias("shift")).distinct())
+             .select("doc_id", "item_id", "shift", "value", "inside", F.get("words", F.col("at") + F.col("shift")).alias("used")))
     # A document may hold an item more than once, with other values each time: check each occurrence.
-    mapped = slots.groupBy("doc_id", "item_id", "shift", "value").agg(F.count_distinct("used").alias("n"))
-    rated = mapped.groupBy("doc_id", "item_id", "shift").agg(F.avg((F.col("n") == 1).cast("double")).alias("agreeing"))
+    mapped = slots.groupBy("doc_id", "item_id", "shift", "value").agg(
+        F.count_distinct("used").alias("n"), F.max(F.col("inside") | (F.col("used") != F.col("value"))).alias("counted"))
+    agreeing = F.coalesce(F.avg(F.when(F.col("counted"), (F.col("n") == 1).cast("double"))), F.lit(1.0))
+    rated = mapped.groupBy("doc_id", "item_id", "shift").agg(agreeing.alias("agreeing"))
     return rated.groupBy("doc_id", "item_id").agg(F.max("agreeing").alias("agreeing"))
 
 
@@ -95,12 +98,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null and empty texts hold nothing and items without words are held by nothing.  An item shorter
     than a window matches only documents that consist of just that text.  Repeated rows count once.
     """
-    items = stage(item_windows(benchmark), "item-windows")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    windows = (docs.select("doc_id", words(template(text)).alias("tokens"))
-               .select("doc_id", F.posexplode(window_hashes(F.col("tokens"))).alias("doc_place", "window")))
+    items = stage(template_windows(benchmark, "item_id").distinct(), "item-windows")
+    windows = template_windows(docs, "doc_id").select("doc_id", F.col("place").alias("doc_place"), "window")
     shared = stage(windows.join(items, "window"), "shared-windows")
-    held = (shared.groupBy("doc_id", "item_id").agg((F.count_distinct("place") / F.first("item_windows")).alias("share"))
+    held = (shared.groupBy("doc_id", "item_id").agg((F.count_distinct("place") / F.first("places")).alias("share"))
             .where(F.col("share") >= MIN_SHARE))
     held = stage(held, "held-items")
     slots = _consistent(shared.join(held.select("doc_id", "item_id"), ["doc_id", "item_id"], "left_semi"), docs, benchmark)
