@@ -22,7 +22,9 @@ ASSIGNMENT = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 ASSIGNED_LENGTH = 12
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-RUN = r"[A-Za-z0-9+/_=-]{20,}"
+#: Shortest run of encoding characters that is tested.
+RUN_LENGTH = 20
+RUN = rf"[A-Za-z0-9+/_=-]{{{RUN_LENGTH},}}"
 KINDS = ("assign", "access", "hex", "random")
 
 #: Share of accepted runs that may be ordinary text.
@@ -114,10 +116,32 @@ def _spans(hits: Column, kind: str) -> Column:
     return F.transform(hits, span).cast(SPAN)
 
 
+def _unnamed(runs: Column, named: Column) -> Column:
+    """What the pattern spans leave of each run, as hits; pieces shorter than a run are dropped."""
+    def with_cuts(run: Column) -> Column:
+        cuts = F.filter(named, lambda s: (s["start"] < run["end"]) & (run["start"] < s["end"]))
+        return F.struct(run.alias("run"), cuts.alias("cuts"))
+
+    def pieces(both: Column) -> Column:
+        run, cuts = both["run"], both["cuts"]
+
+        def piece(i: Column) -> Column:
+            # Spans are in order of their starts but may overlap, so a piece begins after all spans before it.
+            start = F.greatest(run["start"], F.array_max(F.transform(F.slice(cuts, F.lit(1), i), lambda s: s["end"])))
+            end = F.coalesce(F.get(cuts, i)["start"], run["end"])
+            value = F.substring(run["value"], (start - run["start"] + 1).cast("int"), (end - start).cast("int"))
+            return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
+
+        left = F.transform(F.sequence(F.lit(0), F.size(cuts)), piece)
+        return F.when(F.size(cuts) == 0, F.array(run)).otherwise(F.filter(left, lambda p: p["end"] - p["start"] >= RUN_LENGTH))
+
+    return F.flatten(F.transform(F.transform(runs, with_cuts), pieces))
+
+
 def _with_candidates(docs: DataFrame) -> DataFrame:
     """``doc`` (the whole input row), its pattern spans ``named`` and the runs to test, ``tested``.
 
-    Runs that overlap a pattern span are left out, since they are reported already.
+    Pattern spans are cut out of the runs, since they are reported already; what is left of a run is tested.
     """
     text = F.coalesce(F.col("doc.text").cast("string"), F.lit(""))
     assigned = F.filter(_hits(text, ASSIGNMENT), lambda hit: F.length(F.regexp_extract(hit["value"], ASSIGNMENT, 1))
@@ -125,8 +149,8 @@ def _with_candidates(docs: DataFrame) -> DataFrame:
     named = F.concat(_spans(assigned, "assign"), _spans(_hits(text, ACCESS_KEY), "access"), _spans(_hits(text, HEX), "hex"))
     found = (docs.select(F.struct("*").alias("doc"))
              .select("doc", F.array_sort(named).alias("named"), _hits(text, RUN).alias("runs")))
-    free = F.filter("runs", lambda run: ~F.exists("named", lambda s: (s["start"] < run["end"]) & (run["start"] < s["end"])))
-    return found.select("doc", "named", _spans(free, "random").alias("tested"))
+    free = found.select("doc", "named", _unnamed(F.col("runs"), F.col("named")).alias("free"))
+    return free.select("doc", "named", _spans(F.col("free"), "random").alias("tested"))
 
 
 def discovery_limits(tested: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[int, int]:
