@@ -40,9 +40,19 @@ related search share sharing sidebar signup social sponsor sponsored subscribe s
 """.split())
 COMMENT_NAMES = frozenset("comment comments commentlist disqus discussion replies reply respond".split())
 CONTENT_NAMES = frozenset("article content entry main post story".split())
+#: Names above that are also plain topics: a section of an article may be about them.
+TOPICS = frozenset("""
+advertising consent cookie cookies disclaimer discussion footer form header login menu navigation notice pagination promotion
+related search share sharing social subscription
+""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 #: Classifier costs: a named region outweighs everything that neighbours can say, other signs do not.
 REGION = 10.0
+#: Inside an article names are only signs: a name for boilerplate, a topic as a whole name, a topic as part of one or as an id.
+NAMED = 3.2
+TOPIC = 2.2
+TOPIC_PART = 1.3
 PRIOR = 0.6
 LONG_TEXT = 1.2
 LINKS = 2.5
@@ -51,8 +61,11 @@ ADJACENT = 0.4
 SAME_PARENT = 0.6
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-_ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
+_ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 _NAME = re.compile(r"[a-z]+")
+#: The heading that an element starts with, perhaps inside other elements.
+_TITLE = re.compile(r"(?:\s+|<(?!/|h[1-6]\b)[a-z][^<>]*>){0,16}+<(h[1-6])\b[^<>]*>(.{0,1000}?)</\1\s*>", re.I | re.S)
+_TAG = re.compile(r"<[^>]*>")
 
 
 @dataclass
@@ -63,6 +76,8 @@ class Element:
     number: int
     region: int = 0
     in_comments: bool = False
+    in_article: bool = False
+    doubt: float = 0.0
 
 
 @dataclass
@@ -71,6 +86,7 @@ class Block:
 
     parent: int
     region: int
+    doubt: float = 0.0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -79,12 +95,39 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
-def _region(tag: str, attributes: str, outer: Element) -> tuple[int, bool]:
+def _doubt(attributes: list[tuple[str, str]], title: set[str]) -> float:
+    """What the names of an element inside an article cost its text; topics that its title repeats cost nothing."""
+    doubt = 0.0
+    for attribute, value in attributes:
+        for name in value.lower().strip("\"'").split():
+            parts = set(_NAME.findall(name))
+            if parts & (BOILERPLATE_NAMES | COMMENT_NAMES) - TOPICS:
+                doubt = max(doubt, NAMED)
+            elif parts & TOPICS - title:
+                doubt = max(doubt, TOPIC if name in TOPICS and attribute.lower() != "id" else TOPIC_PART)
+    return doubt
+
+
+def _element(tag: str, number: int, attributes: str, outer: Element, html: str, at: int) -> Element:
+    """An element that opens before ``at``, and whether it is content (1), boilerplate (-1) or as its parent."""
+    found = _ATTRIBUTE.findall(attributes) if attributes and tag not in ("html", "body") else []
+    if tag in HEADINGS:
+        # A heading's id is the address of its own words.
+        found = [(attribute, value) for attribute, value in found if attribute.lower() != "id"]
+    names = {name for _, value in found for name in _NAME.findall(value.lower())}
+    if outer.in_article and not outer.in_comments and outer.region >= 0 and tag not in BOILERPLATE_TAGS:
+        title = _TITLE.match(html, at) if names & TOPICS else None
+        repeated = set(_NAME.findall(unescape(_TAG.sub(" ", title.group(2))).lower())) if title else set()
+        doubt = max(outer.doubt, _doubt(found, repeated))
+        # A section named after its topic is judged by its text and links, like one that is named for boilerplate.
+        region = 0 if doubt or names & TOPICS else outer.region
+        return Element(tag, number, region, in_article=True, doubt=doubt)
+    region, in_comments = _region(tag, names, outer)
+    return Element(tag, number, region, in_comments, outer.in_article or tag in CONTENT_TAGS and region > 0)
+
+
+def _region(tag: str, names: set[str], outer: Element) -> tuple[int, bool]:
     """Whether an element is content (1), boilerplate (-1) or as its parent, and whether readers' comments are inside."""
-    names = set()
-    if attributes and tag not in ("html", "body"):
-        for value in _ATTRIBUTE.findall(attributes):
-            names.update(_NAME.findall(value.lower()))
     if outer.in_comments or names & COMMENT_NAMES:
         return -1, True
     if tag in BOILERPLATE_TAGS:
@@ -108,7 +151,7 @@ def blocks(html: str) -> list[Block]:
         if current is None:
             if not text.strip():
                 return
-            current = Block(stack[-1].number, stack[-1].region)
+            current = Block(stack[-1].number, stack[-1].region, stack[-1].doubt)
             found.append(current)
         text = unescape(text)
         current.parts.append(text)
@@ -152,7 +195,7 @@ def blocks(html: str) -> list[Block]:
         if tag == "p" and stack[-1].tag == "p" or tag == "li" and stack[-1].tag == "li":
             stack.pop()
         counter += 1
-        stack.append(Element(tag, counter, *_region(tag, token.group(3), stack[-1])))
+        stack.append(_element(tag, counter, token.group(3), stack[-1], html, at))
     return [block for block in found if block.text]
 
 
@@ -160,7 +203,7 @@ def costs(block: Block) -> tuple[float, float]:
     """What it costs to call a block boilerplate, and what it costs to call it content."""
     text = block.text
     content = PRIOR + (LONG_TEXT if len(text.split()) >= 10 else 0.0)
-    boilerplate = LINKS * min(1.0, block.linked / max(1, len(text)))
+    boilerplate = block.doubt + LINKS * min(1.0, block.linked / max(1, len(text)))
     return content + REGION * (block.region > 0), boilerplate + REGION * (block.region < 0)
 
 
