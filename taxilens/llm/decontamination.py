@@ -19,6 +19,8 @@ from taxilens.llm.common import read_table, stage
 
 WINDOW_WORDS = 5
 MIN_SHARE = 0.8
+#: Words that a window of fewer words must keep beside its placeholders to count as a template.
+MIN_LITERALS = 2
 
 NUMBER = r"[0-9]+(?:[.,:/][0-9]+)*"
 #: A capitalised word anywhere, and one that follows other words of its sentence.
@@ -48,22 +50,33 @@ def readings(texts: DataFrame, key: str) -> DataFrame:
     return marked.select(key, *[F.split(F.lower(text), " ").alias(name) for name, text in read.items()])
 
 
-def template_windows(texts: DataFrame, key: str) -> DataFrame:
+def template_windows(texts: DataFrame, key: str, size: int = WINDOW_WORDS) -> DataFrame:
     """``key``, ``place``, ``window`` and the text's number of ``places`` for each different reading of each window.
 
-    A text shorter than a window is one window.
+    Windows have ``size`` words; shorter texts have none.
     """
     def at(reading: str) -> list[Column]:
-        return [F.get(reading, F.col("place") + i) for i in range(WINDOW_WORDS)]
-
-    # Capitalised words alone, as in a heading, are no template: they count in the other readings.
-    has_words = reduce(lambda a, b: a | b, [~F.coalesce(word.contains(PLACEHOLDER), F.lit(True)) for word in at("named")])
-    hashes = F.array(F.xxhash64(*at("plain")), F.xxhash64(*at("inner")),
-                     F.when(has_words, F.xxhash64(*at("named"))).otherwise(F.xxhash64(*at("plain"))))
-    places = F.greatest(F.size("plain") - (WINDOW_WORDS - 1), F.lit(1))
-    return (readings(texts, key).select("*", places.alias("places"))
+        return [F.get(reading, F.col("place") + i) for i in range(size)]
+
+    counted = at("named" if size == WINDOW_WORDS else "inner")
+    literals = reduce(lambda a, b: a + b, [(~word.contains(PLACEHOLDER)).cast("int") for word in counted])
+    if size == WINDOW_WORDS:
+        # Capitalised words alone, as in a heading, are no template: they count in the other readings.
+        hashes = [F.xxhash64(*at("plain")), F.xxhash64(*at("inner")),
+                  F.when(literals > 0, F.xxhash64(*at("named"))).otherwise(F.xxhash64(*at("plain")))]
+    else:
+        # So few words say little once some are placeholders, so they also count with their own values.
+        hashes = [F.xxhash64(*at("words")), *[F.when(literals >= MIN_LITERALS, F.xxhash64(*at(reading)))
+                                              .otherwise(F.xxhash64(*at("words"))) for reading in ("plain", "inner")]]
+    return (readings(texts, key).select("*", (F.size("plain") - (size - 1)).alias("places")).where("places > 0")
             .select("*", F.explode(F.sequence(F.lit(0), F.col("places") - 1)).alias("place"))
-            .select(key, "place", "places", F.explode(F.array_distinct(hashes)).alias("window")))
+            .select(key, "place", "places", F.explode(F.array_distinct(F.array(*hashes))).alias("window")))
+
+
+def item_windows(benchmark: DataFrame) -> DataFrame:
+    """The windows of all items, with their ``size``; an item of fewer words is one window of its own size."""
+    sized = [template_windows(benchmark, "item_id", size).withColumn("size", F.lit(size)) for size in range(1, WINDOW_WORDS + 1)]
+    return reduce(DataFrame.union, sized).where((F.col("size") == WINDOW_WORDS) | (F.col("places") == 1)).distinct()
 
 
 def _consistent(shared: DataFrame, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -95,12 +108,14 @@ def _consistent(shared: DataFrame, docs: DataFrame, benchmark: DataFrame) -> Dat
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``share`` of the item's windows for every item that a document holds.
 
-    Null and empty texts hold nothing and items without words are held by nothing.  An item shorter
-    than a window matches only documents that consist of just that text.  Repeated rows count once.
+    Null and empty texts hold nothing and items without words are held by nothing.  Items of fewer
+    words than a window are looked up in windows of their own size.  Repeated rows count once.
     """
-    items = stage(template_windows(benchmark, "item_id").distinct(), "item-windows")
-    windows = template_windows(docs, "doc_id").select("doc_id", F.col("place").alias("doc_place"), "window")
-    shared = stage(windows.join(items, "window"), "shared-windows")
+    items = stage(item_windows(benchmark), "item-windows")
+    short = [row["size"] for row in items.where(F.col("size") < WINDOW_WORDS).select("size").distinct().collect()]
+    shared = [template_windows(docs, "doc_id", size).select("doc_id", F.col("place").alias("doc_place"), "window")
+              .join(items.where(F.col("size") == size), "window") for size in (WINDOW_WORDS, *short)]
+    shared = stage(reduce(DataFrame.union, shared), "shared-windows")
     held = (shared.groupBy("doc_id", "item_id").agg((F.count_distinct("place") / F.first("places")).alias("share"))
             .where(F.col("share") >= MIN_SHARE))
     held = stage(held, "held-items")
