@@ -23,6 +23,8 @@ from taxilens.llm.common import stage
 MIN_REPEATS, MIN_WORDS = 4, 6
 #: Words of a tile, or eight times B where that is more.
 TILE_WORDS = 4096
+#: Tiles that a task hands on together.
+TILES_AT_ONCE = 256
 
 
 def words(text: str | None) -> list[bytes]:
@@ -80,6 +82,8 @@ def text_without_tiles(texts: pd.Series) -> pd.Series:
 
 def _tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row per tile: its octave, first word, word numbers, and the places and periods to look at."""
+    columns = ["row", "step", "first", "numbers", "places", "periods"]
+    tiles: list[tuple] = []
     for batch in batches:
         for row, text in zip(batch["row"], batch["text"]):
             numbers = word_numbers(words(text))
@@ -89,10 +93,12 @@ def _tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 borders = np.flatnonzero(np.diff(tile)) + 1
                 for part in np.split(np.arange(len(places)), borders) if len(places) else []:
                     first = max(0, places[part[0]] - 1) * step
-                    yield pd.DataFrame({"row": [row], "step": [step], "first": [first],
-                                        "numbers": [numbers[first:(places[part[-1]] + 3) * step].tobytes()],
-                                        "places": [(places[part] * step - first).astype(np.int32)],
-                                        "periods": [periods[part].astype(np.int32)]})
+                    tiles.append((row, step, first, numbers[first:(places[part[-1]] + 3) * step].tobytes(),
+                                  (places[part] * step - first).astype(np.int32), periods[part].astype(np.int32)))
+                    if len(tiles) == TILES_AT_ONCE:
+                        yield pd.DataFrame(tiles, columns=columns)
+                        tiles = []
+    yield pd.DataFrame(tiles, columns=columns)
 
 
 def z_function(sequence: list[int]) -> list[int]:
