@@ -9,6 +9,9 @@ rows of a group.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +28,7 @@ from taxilens.functions.calendar import (
 )
 from taxilens.functions.geo import EARTH_RADIUS_KM, EARTH_RADIUS_MILES, haversine
 from taxilens.functions.money import estimate_fare, truncate2
+from taxilens.operators.hotspots import PICKUP_FEATURES
 
 # ------------------------------------------------------------------ payments
 
@@ -316,6 +320,29 @@ def fence(trips: DataFrame, lat_bounds=(40.70, 40.86), lon_bounds=(-74.02, -73.9
     return trips.where(box if inside else ~box)
 
 
+#: Named fences: every condition must hold.  "coded" mixes the two trip ends, as the first hotspot study did by mistake;
+#: it is kept so that its figures can be repeated.
+FENCES = {
+    "box": [("pickup_latitude", ">", 40.70), ("pickup_latitude", "<", 40.86),
+            ("pickup_longitude", ">", -74.02), ("pickup_longitude", "<", -73.93)],
+    "coded": [("pickup_latitude", ">", 40.70), ("dropoff_longitude", "<", 40.86),
+              ("pickup_latitude", ">", -74.02), ("dropoff_longitude", "<", -73.93)],
+}
+
+
+def inside_fence(name: str) -> Column:
+    """Does a trip pass the named fence?  A null in a tested column fails it."""
+    tests = [F.col(column) > limit if sign == ">" else F.col(column) < limit for column, sign, limit in FENCES[name]]
+    return F.coalesce(reduce(and_, tests), F.lit(False))
+
+
+def fence_comparison(trips: DataFrame) -> DataFrame:
+    """Trips per combination of the named fences they pass, with the means of the hotspot features."""
+    means = [F.avg(column).alias(column) for column in PICKUP_FEATURES]
+    return (trips.groupBy(*[inside_fence(name).alias(f"in_{name}") for name in FENCES])
+            .agg(F.count(F.lit(1)).alias("trips"), *means))
+
+
 def fenced_trip_count(trips: DataFrame) -> DataFrame:
     return fence(trips).agg(F.count(F.lit(1)).alias("fenced_trips"))
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from taxilens.functions.boroughs import UNKNOWN_BOROUGH, borough_code
 from taxilens.settings import work_path
+from taxilens.sources.geojson import AREA_TYPES
 
 #: Default band height in degrees of latitude.
 BAND_HEIGHT = 0.001
@@ -68,19 +69,9 @@ def zone_priority(zone: DataFrame) -> DataFrame:
     return with_area.withColumn("priority", F.row_number().over(order).cast("int"))
 
 
-def zone_edges(zone: DataFrame) -> DataFrame:
-    """One row per ring edge: zone_id, part, ring, x1, y1, x2, y2 (x longitude, y latitude)."""
-    parts = zone.select("zone_id", F.posexplode("parts").alias("part", "rings"))
-    rings = parts.select("zone_id", "part", F.posexplode("rings").alias("ring", "points"))
-    edges = rings.select(
-        "zone_id", "part", "ring",
-        F.explode(F.arrays_zip(F.slice("points", 1, F.greatest(F.size("points") - 1, F.lit(0))),
-                               F.slice("points", 2, 1 << 30))).alias("e"))
-    return edges.select(
-        "zone_id", "part", "ring",
-        F.col("e")["0"][0].alias("x1"), F.col("e")["0"][1].alias("y1"),
-        F.col("e")["1"][0].alias("x2"), F.col("e")["1"][1].alias("y2"),
-    )
+def ring_edges(areas: DataFrame, key: str) -> DataFrame:
+    """One row per ring edge of every area: its ``key``, x1, y1, x2, y2 (x longitude, y latitude)."""
+    return areas.select(key, F.explode(edge_array(F.col("parts"))).alias("e")).select(key, "e.*")
 
 
 # ---------------------------------------------------------------- band index
@@ -102,7 +93,7 @@ def edge_array(parts: Column) -> Column:
 def zone_outlines(zone: DataFrame) -> DataFrame:
     """Per zone: priority, borough number, edge array and bounding box (no shuffle but the rank)."""
     ranked = zone_priority(zone).select("zone_id", "priority")
-    shaped = zone.select(
+    shaped = zone.where(F.col("geom_type").isin(*AREA_TYPES)).select(
         "zone_id", borough_code(F.col("borough")).alias("borough_num"),
         edge_array(F.col("parts")).alias("edges")).where(F.size("edges") > 0)
     e = F.col("edges")

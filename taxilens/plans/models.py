@@ -122,8 +122,8 @@ def regression_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- hotspots
 
-def _fenced(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hotspots.feature_rows(reports.fence(tables.trips(spark, data_dir)), hotspots.PICKUP_FEATURES)
+def _fenced(spark: SparkSession, data_dir: str, fence: str = "box") -> DataFrame:
+    return hotspots.feature_rows(tables.trips(spark, data_dir).where(reports.inside_fence(fence)), hotspots.PICKUP_FEATURES)
 
 
 def _centre_report(spark: SparkSession, rows: DataFrame, features: list[str],
@@ -134,9 +134,9 @@ def _centre_report(spark: SparkSession, rows: DataFrame, features: list[str],
         "cluster", *names, "size").orderBy("cluster")
 
 
-def hotspot_fit(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Three pickup hotspots: k-means with one refinement step; the model is saved."""
-    rows = _fenced(spark, data_dir).persist()
+def hotspot_fit(spark: SparkSession, data_dir: str, path: str | None = None, fence: str = "box") -> DataFrame:
+    """Three pickup hotspots among trips inside a named fence: k-means with one refinement step; the model is saved."""
+    rows = _fenced(spark, data_dir, fence).persist()
     try:
         model = hotspots.fit_kmeans(rows, hotspots.PICKUP_FEATURES, k=3, max_iter=1)
         model.write().save(path or work_path(spark, "hotspot_model"))
@@ -148,14 +148,14 @@ def hotspot_fit(spark: SparkSession, data_dir: str, path: str | None = None) ->
     return out
 
 
-def hotspot_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hotspots.total_cost(_fenced(spark, data_dir), hotspots.PICKUP_FEATURES, hotspots.GIVEN_CENTRES)
+def hotspot_cost(spark: SparkSession, data_dir: str, fence: str = "box") -> DataFrame:
+    return hotspots.total_cost(_fenced(spark, data_dir, fence), hotspots.PICKUP_FEATURES, hotspots.GIVEN_CENTRES)
 
 
-def hotspot_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_centers(spark: SparkSession, data_dir: str, fence: str = "box") -> DataFrame:
     features = hotspots.PICKUP_FEATURES
     centres = hotspots.GIVEN_CENTRES
-    summary = hotspots.assignment_summary(_fenced(spark, data_dir), features, centres,
+    summary = hotspots.assignment_summary(_fenced(spark, data_dir, fence), features, centres,
                                           mean_features=features[:2])
     points = hotspots.centres_table(spark, [c[:2] for c in centres], ["center_longitude", "center_latitude"])
     return points.join(summary, "cluster").select(
@@ -181,9 +181,9 @@ def dropoff_hotspots(spark: SparkSession, data_dir: str, path: str | None = None
     return out
 
 
-def hotspot_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_elbow(spark: SparkSession, data_dir: str, fence: str = "box") -> DataFrame:
     """Converged k-means for k = 2..8 on fenced pickups, with sizes and costs."""
-    rows = _fenced(spark, data_dir).persist()
+    rows = _fenced(spark, data_dir, fence).persist()
     try:
         out = hotspots.elbow(rows, hotspots.PICKUP_FEATURES, range(2, 9))
         out = spark.createDataFrame(out.collect(), out.schema)

@@ -82,6 +82,10 @@ def fare_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fare_estimates(joined_trips(spark, data_dir))
 
 
+def fence_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.fence_comparison(tables.trips(spark, data_dir))
+
+
 def fenced_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fenced_trip_count(tables.trips(spark, data_dir))
 
@@ -279,6 +283,15 @@ FROM trips t JOIN fares f ON t.medallion = f.medallion AND t.pickup_datetime = f
 WHERE t.trip_distance IS NOT NULL AND t.trip_time_in_secs IS NOT NULL
 """
 
+FENCE_COMPARISON_SQL = """
+SELECT coalesce(pickup_latitude > 40.70 AND pickup_latitude < 40.86
+                AND pickup_longitude > -74.02 AND pickup_longitude < -73.93, false) AS in_box,
+       coalesce(pickup_latitude > 40.70 AND dropoff_longitude < 40.86
+                AND pickup_latitude > -74.02 AND dropoff_longitude < -73.93, false) AS in_coded,
+       count(*) AS trips, avg(pickup_longitude) AS pickup_longitude, avg(pickup_latitude) AS pickup_latitude,
+       avg(dropoff_longitude) AS dropoff_longitude
+FROM trips GROUP BY 1, 2
+"""
 FENCED_TRIP_COUNT_SQL = """
 SELECT count(*) AS fenced_trips FROM trips
 WHERE pickup_latitude > 40.70 AND pickup_latitude < 40.86

@@ -1,19 +1,22 @@
-"""GeoJSON zones: features to a typed zone table, geometry collections, and a sink.
+"""GeoJSON: features of every geometry type as typed tables, zones among them, geometry collections, and sinks.
 
-A zone row is ``zone_id, feature_id, borough, borough_code, name, geom_type,
-parts`` where ``parts`` is ``array<array<array<array<double>>>>``: polygons,
-their rings, and [longitude, latitude] positions in stored order.  A Polygon
-is one part.
+All geometries share one form, ``parts`` of type ``array<array<array<array<double>>>>``: parts, their
+lists, and [longitude, latitude] positions in stored order.  A Polygon is one part with its rings, a LineString
+one part with one list, and a Point one part with one list of one position; multi types have one such part per
+element.  A zone row is ``zone_id, feature_id, borough, borough_code, name, geom_type, parts``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RING = "array<array<double>>"
 POLYGON = f"array<{RING}>"
 PARTS = f"array<{POLYGON}>"
+MEMBERS = f"array<struct<geom_type:string,parts:{PARTS}>>"
+COLLECTION = "GeometryCollection"
+AREA_TYPES = ("Polygon", "MultiPolygon")
 INTEGER_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 ZONE_COLUMNS = ["zone_id", "feature_id", "borough", "borough_code", "name", "geom_type", "parts"]
@@ -28,23 +31,90 @@ def _integer_property(value: Column) -> Column:
 
 
 def geometry_parts(geometry: Column) -> Column:
-    """Polygon parts of a parsed GeoJSON geometry (a variant)."""
+    """Parts of a parsed GeoJSON geometry (a variant); null for a collection."""
     kind = F.try_variant_get(geometry, "$.type", "string")
-    coords = F.try_variant_get(geometry, "$.coordinates", "variant")
-    return (F.when(kind == "Polygon", F.array(F.try_variant_get(coords, "$", POLYGON)))
-            .when(kind == "MultiPolygon", F.try_variant_get(coords, "$", PARTS)))
+
+    def coordinates(as_type: str) -> Column:
+        return F.try_variant_get(geometry, "$.coordinates", as_type)
+
+    point = coordinates("array<double>")
+    return (F.when(kind == "Point", F.when(F.size(point) > 0, F.array(F.array(F.array(point)))).otherwise(F.array().cast(PARTS)))
+            .when(kind == "MultiPoint", F.transform(coordinates(RING), lambda p: F.array(F.array(p))))
+            .when(kind == "LineString", F.array(F.array(coordinates(RING))))
+            .when(kind == "MultiLineString", F.transform(coordinates(POLYGON), lambda line: F.array(line)))
+            .when(kind == "Polygon", F.array(coordinates(POLYGON)))
+            .when(kind == "MultiPolygon", coordinates(PARTS)))
 
 
 def parse_geometry(geometry: Column) -> tuple[Column, Column]:
-    """(geom_type, parts) of a parsed geometry; other geometry types raise."""
+    """(geom_type, parts) of a parsed geometry; unknown types and unreadable coordinates raise."""
     kind = F.try_variant_get(geometry, "$.type", "string")
-    checked = F.when(kind.isin("Polygon", "MultiPolygon"), kind).otherwise(
-        F.raise_error(F.concat(F.lit("unsupported geometry type: "), F.coalesce(kind, F.lit("null")))))
-    return checked, geometry_parts(geometry)
+    parts = geometry_parts(geometry)
+    checked = F.when((kind == COLLECTION) | parts.isNotNull(), kind).otherwise(
+        F.raise_error(F.concat(F.lit("no GeoJSON geometry of a known type: "), F.coalesce(kind, F.lit("null")))))
+    return checked, parts
+
+
+def geometry_members(geometry: Column) -> Column:
+    """The geometry itself, or the members of a collection, as ``array<struct<geom_type, parts>>``; none for null."""
+    def one(member: Column) -> Column:
+        kind, parts = parse_geometry(member)
+        return F.struct(kind.alias("geom_type"), parts.alias("parts"))
+
+    return (F.when(F.try_variant_get(geometry, "$.type", "string") == COLLECTION,
+                   F.transform(F.try_variant_get(geometry, "$.geometries", "array<variant>"), one))
+            .when(geometry.isNull() | (F.schema_of_variant(geometry) == "VOID"), F.array().cast(MEMBERS))
+            .otherwise(F.array(one(geometry))))
+
+
+def feature_table(features: DataFrame, key: str) -> DataFrame:
+    """Typed rows of ``(key, feature)`` rows that hold GeoJSON Feature text of any geometry type.
+
+    ``id`` and ``properties`` stay variants, so numbers, texts and nested values keep their JSON type, and an absent
+    ``id`` is null.  ``feature_type`` is the type of the whole geometry and ``members`` lists its geometries: one, or those of a
+    collection, or none where the feature has no geometry.
+    """
+    doc = F.parse_json("feature")
+    geometry = F.try_variant_get(doc, "$.geometry", "variant")
+    return features.select(key, F.try_variant_get(doc, "$.id", "variant").alias("id"),
+                           F.try_variant_get(doc, "$.properties", "variant").alias("properties"),
+                           F.try_variant_get(geometry, "$.type", "string").alias("feature_type"),
+                           geometry_members(geometry).alias("members"))
+
+
+def write_feature_table(table: DataFrame, key: str, path: str) -> None:
+    """Write a feature table as GeoJSON text, one Feature per line, with ``key`` as a further member of each Feature."""
+    texts = F.transform("members", lambda m: geometry_json(m["geom_type"], m["parts"]))
+    geometry = (F.when(F.col("feature_type") == COLLECTION, F.concat(
+        F.lit('{"type":"GeometryCollection","geometries":['), F.array_join(texts, ","), F.lit("]}")))
+        .otherwise(F.coalesce(F.get(texts, F.lit(0)), F.lit("null"))))
+    given_id = F.coalesce(F.concat(F.lit('"id":'), F.to_json("id"), F.lit(",")), F.lit(""))
+    key_text = F.regexp_extract(F.to_json(F.array(key)), r"^\[(.*)\]$", 1)
+    line = F.concat(F.lit('{"type":"Feature",'), given_id, F.lit('"properties":'), F.coalesce(F.to_json("properties"), F.lit("null")),
+                    F.lit(',"geometry":'), geometry, F.lit(f',"{key}":'), key_text, F.lit("}"))
+    table.select(line.alias("value")).write.mode("errorifexists").text(path)
+
+
+def read_feature_table(spark: SparkSession, key: str, path: str, key_type: str = "long") -> DataFrame:
+    """Read a folder written by :func:`write_feature_table` back as a feature table."""
+    lines = spark.read.text(path)
+    return feature_table(lines.select(F.variant_get(F.parse_json("value"), f"$.{key}", key_type).alias(key),
+                                      F.col("value").alias("feature")), key)
+
+
+def geometry_rows(table: DataFrame, key: str) -> DataFrame:
+    """One row per geometry of a feature table; ``member`` counts those of a collection from 0."""
+    return (table.select(key, F.posexplode("members").alias("member", "g"), "feature_type",
+                         F.try_variant_get("id", "$", "string").alias("feature_id"))
+            .select(key, "member", "feature_type", "g.geom_type", "feature_id", "g.parts"))
 
 
 def zones_from_features(zones: DataFrame) -> DataFrame:
-    """Typed zone table from ``(zone_id, feature)`` rows holding GeoJSON Feature text."""
+    """Typed zone table from ``(zone_id, feature)`` rows holding GeoJSON Feature text.
+
+    Zones may be of any geometry type.  Only areas hold points, so lookups pass over points and lines.  A collection has
+    no ``parts``; :func:`feature_table` lists its geometries.
+    """
     doc = F.parse_json(F.col("feature"))
     props = F.try_variant_get(doc, "$.properties", "variant")
     geometry = F.try_variant_get(doc, "$.geometry", "variant")
@@ -102,9 +172,18 @@ def zone_properties(zones: DataFrame) -> DataFrame:
 
 
 def geometry_json(geom_type: Column, parts: Column) -> Column:
-    """GeoJSON text of a Polygon or MultiPolygon geometry."""
-    coords = F.when(geom_type == "Polygon", F.to_json(F.element_at(parts, 1))).otherwise(F.to_json(parts))
-    return F.concat(F.lit('{"type":"'), geom_type, F.lit('","coordinates":'), coords, F.lit("}"))
+    """GeoJSON text of a geometry other than a collection."""
+    first = F.get(parts, F.lit(0))
+    line = F.get(first, F.lit(0))
+    empty = F.lit("[]")
+    coordinates = (F.when(geom_type == "Point", F.coalesce(F.to_json(F.get(line, F.lit(0))), empty))
+                   .when(geom_type == "MultiPoint", F.to_json(F.transform(parts, lambda part: part[0][0])))
+                   .when(geom_type == "LineString", F.coalesce(F.to_json(line), empty))
+                   .when(geom_type == "MultiLineString", F.to_json(F.transform(parts, lambda part: part[0])))
+                   .when(geom_type == "Polygon", F.coalesce(F.to_json(first), empty))
+                   .when(geom_type == "MultiPolygon", F.to_json(parts))
+                   .otherwise(F.raise_error(F.concat(F.lit("a zone row cannot hold the geometries of a "), geom_type))))
+    return F.concat(F.lit('{"type":"'), geom_type, F.lit('","coordinates":'), coordinates, F.lit("}"))
 
 
 def feature_json(zone: DataFrame) -> Column:

@@ -42,6 +42,7 @@ TRIPS_SCHEMA = _schema(*TRIP_COLUMNS, ("load_batch", I))
 FARES_SCHEMA = _schema(*FARE_COLUMNS, ("load_batch", I))
 FEED_LINES_SCHEMA = _schema(("file_name", S), ("line_no", L), ("line", S), ("received_at", T))
 ZONES_SCHEMA = _schema(("zone_id", L), ("feature", S))
+PLACES_SCHEMA = _schema(("place_id", L), ("feature", S))
 GAZETTEER_SCHEMA = _schema(("address", S), ("rank", I), ("latitude", D), ("longitude", D))
 RIDE_REQUESTS_SCHEMA = _schema(
     ("request_id", L), ("request_ts", T), ("pickup_address", S), ("dropoff_address", S),
@@ -56,6 +57,7 @@ SCHEMAS = {
     "fares": FARES_SCHEMA,
     "feed_lines": FEED_LINES_SCHEMA,
     "zones": ZONES_SCHEMA,
+    "places": PLACES_SCHEMA,
     "gazetteer": GAZETTEER_SCHEMA,
     "ride_requests": RIDE_REQUESTS_SCHEMA,
     "request_outcomes": REQUEST_OUTCOMES_SCHEMA,
@@ -87,6 +89,10 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "zones")
 
 
+def places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "places")
+
+
 def gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "gazetteer")
 
