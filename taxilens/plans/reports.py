@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.operators import joins, pooling, relations, reports, scoring, spans, spatial, trips as trip_ops
+from taxilens.operators import joins, places, pooling, relations, reports, scoring, spans, spatial, trips as trip_ops
 from taxilens.plans.common import (
     FACT_SQL,
     SCORES_SQL,
@@ -17,7 +17,7 @@ from taxilens.plans.common import (
     zone_table,
 )
 from taxilens.settings import work_path
-from taxilens.sources import sinks, tables
+from taxilens.sources import geojson, sinks, tables
 
 
 def _scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -242,6 +242,23 @@ def zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.zone_overlaps(zone_table(spark, data_dir))
 
 
+def _place_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geojson.geometry_rows(geojson.feature_table(tables.places(spark, data_dir), "place_id"), "place_id")
+
+
+def place_zone_relations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which zones every mapped place lies in, borders on or crosses."""
+    return places.place_zone_relations(_place_geometries(spark, data_dir), zone_table(spark, data_dir))
+
+
+def place_visits(spark: SparkSession, data_dir: str, radius: float = 0.0020005) -> DataFrame:
+    """Rides that start and end within about 200 metres of every mapped place; re-sent rides count once."""
+    rides = tables.trips(spark, data_dir).drop("load_batch").distinct()
+    visits = places.place_visits(rides, _place_geometries(spark, data_dir), radius)
+    return (tables.places(spark, data_dir).select("place_id").join(visits, "place_id", "left")
+            .select("place_id", *[F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name) for name in ("pickups", "dropoffs")]))
+
+
 def trip_crosses_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.trips_crossing_zones(tables.trips(spark, data_dir), zone_table(spark, data_dir))
 
