@@ -1,25 +1,26 @@
 """Deduplicating stores fed by delivery batches, safe to rerun and to restart.
 
-The store is a log partitioned by batch: merging batch b writes the
-per-identity counts of that batch's rows into partition ``load_batch=b``
-(replacing that partition only), then records b in the commit log.  The store
+The store is a log partitioned by batch.  A merge reads the source once for all open
+batches and writes the per-identity counts of batch b into partition ``load_batch=b``
+(replacing the partitions of open batches only), then records all of them in the commit log.  The store
 view groups the log by identity: first_batch is the smallest batch an identity
 arrived in, deliveries the number of rows that carried it.  Hence
 
 * a re-sent row inserts nothing new (its identity already has a first batch),
 * rerunning a committed batch is skipped, and rerunning an uncommitted one
   rewrites the same partition,
-* a restart resumes with the batches that are not committed yet, in ascending order,
-  whether they are newer than the last commit or arrived late,
+* a restart merges the batches that are not committed yet, whether they are newer than
+  the last commit or arrived late; partitions without a commit do not count,
 * grouping batches into runs does not change the result.
 
 Each merge touches only its own batch's rows; nothing rewrites the store.
-Identity is every column except the batch, nulls equal to nulls.
+Identity is every column except the batch, nulls equal to nulls.  Rows without a batch number
+belong to no delivery and are left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
@@ -58,23 +59,25 @@ class BatchStore:
         return done[-1] if done else None
 
     def merge(self, source: DataFrame, batches: list[int] | None = None) -> list[int]:
-        """Merge the given batches of ``source`` (default: all) that are not committed yet, oldest first.
+        """Merge the given batches of ``source`` (default: all) that are not committed yet; returns their numbers.
 
-        Each batch is written and committed before the next, so an interrupted run loses one batch at most.
+        All of them are written together and committed together, so an interrupted run leaves the store as it was.
         """
         self._columns = source.select(*self.identity).schema
-        if batches is None:
-            found = source.select(BATCH).distinct().where(F.col(BATCH).isNotNull()).collect()
-            batches = [r[0] for r in found]
-        done = set(self.committed())
-        todo = sorted(set(batches) - done)
-        for batch in todo:
-            rows = source.where(F.col(BATCH) == batch)
-            counts = rows.groupBy(BATCH, *self.identity).agg(F.count(F.lit(1)).alias("rows"))
-            (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                   .partitionBy(BATCH).parquet(self._log))
-            self.spark.createDataFrame([(batch,)], f"{BATCH} int").write.mode("append").parquet(self._commits)
-        return todo
+        batch = F.col(BATCH)
+        rows = source.where(batch.isNotNull() & ~batch.isin(self.committed()))
+        if batches is not None:
+            rows = rows.where(batch.isin(batches))
+        written = Observation("merged_batches")
+        counts = (rows.groupBy(BATCH, *self.identity).agg(F.count(F.lit(1)).alias("rows"))
+                  .observe(written, F.collect_set(BATCH).alias("batches")))
+        (counts.hint("rebalance", batch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy(BATCH).parquet(self._log))
+        merged = sorted(written.get["batches"])
+        if merged:
+            commits = self.spark.createDataFrame([(number,) for number in merged], f"{BATCH} int")
+            commits.coalesce(1).write.mode("append").parquet(self._commits)
+        return merged
 
     def view(self) -> DataFrame:
         """One row per stored identity with first_batch and deliveries; no rows after merging an empty source."""

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_scopes: list[list[str]] = []
+
 #: Settings the jobs are tuned for; a cluster launcher may pass them at start.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -34,4 +38,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, kind: str) -> str:
     """A new, unique folder path below the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/taxilens/{kind}/{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/taxilens/{kind}/{uuid.uuid4().hex}"
+    for scope in _scopes[-1:]:
+        scope.append(path)
+    return path
+
+
+@contextmanager
+def stages_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders that jobs make inside this block when it ends, also after an error.
+
+    Results are read from such folders, so save them inside the block.  Stores, models and reports
+    stay only where the job was given a path for them.  Not for use from several threads at once.
+    """
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        for path in _scopes.pop():
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

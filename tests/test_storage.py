@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pathlib
 from collections import Counter
 
 import pytest
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from taxilens.operators import joins
 from taxilens.operators.incremental import BatchStore
 from taxilens.plans import feeds as feed_jobs
-from taxilens.plans import models, storage
-from taxilens.settings import work_path
+from taxilens.plans import models, reports, storage
+from taxilens.settings import checkpoint_root, stages_removed, work_path
 from taxilens.sources import geojson, sinks, tables
 
 
@@ -134,3 +135,43 @@ def test_fitted_models_are_saved_where_named(spark, sf001):
     weights = models.regression_fit(spark, sf001, path)
     assert weights.count() > 0
     assert models.rate_with_model(spark, sf001, path).count() == tables.ride_requests(spark, sf001).count()
+
+
+def test_all_open_batches_need_one_scan_of_the_source(spark, sf001):
+    trips = tables.trips(spark, sf001)
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(batch):
+        read.add(1)
+        return True
+
+    counted = trips.where(F.udf(noted, "boolean")("load_batch"))
+    store = BatchStore(spark, work_path(spark, "scanned_store"), storage.TRIP_IDENTITY)
+    assert len(store.merge(counted)) == trips.select("load_batch").distinct().count() > 30
+    assert read.value == trips.count()
+
+
+def test_uncommitted_partitions_do_not_count(spark, sf001):
+    trips = tables.trips(spark, sf001)
+    store = BatchStore(spark, work_path(spark, "broken_store"), storage.TRIP_IDENTITY)
+    store.merge(trips, [1, 2])
+    before = _store_result(store)
+    # A run that stops between its write and its commit leaves a partition like this one.
+    rows = trips.where("load_batch = 3").groupBy("load_batch", *storage.TRIP_IDENTITY).agg(F.lit(99).cast("long").alias("rows"))
+    rows.write.mode("append").partitionBy("load_batch").parquet(store.path + "/log")
+    assert _store_result(store) == before
+    assert store.merge(trips, [2, 3]) == [3]
+    whole = BatchStore(spark, work_path(spark, "whole_store"), storage.TRIP_IDENTITY)
+    whole.merge(trips, [1, 2, 3])
+    assert _store_result(store) == _store_result(whole)
+
+
+def test_only_named_outputs_remain_after_a_job(spark, sf001, tmp_path):
+    root = pathlib.Path(checkpoint_root(spark).removeprefix("file:")) / "taxilens"
+    before = {p for p in root.glob("*/*")}
+    with stages_removed(spark):
+        kept = storage.geojson_zone_sink(spark, sf001, str(tmp_path / "zones"))
+        reports.zone_touches(spark, sf001).write.parquet(str(tmp_path / "touches"))
+        assert {p for p in root.glob("*/*")} > before
+    assert {p for p in root.glob("*/*")} == before
+    assert kept.count() > 0 and spark.read.parquet(str(tmp_path / "touches")).count() > 0
