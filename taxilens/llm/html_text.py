@@ -9,7 +9,7 @@ the cheapest labelling of the whole page, so a doubtful block follows the blocks
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -49,9 +49,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 #: Classifier costs: a named region outweighs everything that neighbours can say, other signs do not.
 REGION = 10.0
-#: Inside an article names are only signs: a name for boilerplate, a topic as a whole name, a topic as part of one or as an id.
-NAMED = 3.2
-TOPIC = 2.2
+#: Inside an article a topic as part of a longer name is only a sign.
 TOPIC_PART = 1.3
 PRIOR = 0.6
 LONG_TEXT = 1.2
@@ -60,11 +58,15 @@ LINKS = 2.5
 ADJACENT = 0.4
 SAME_PARENT = 0.6
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)|<[!?]", re.S)
+#: Attributes up to the end of their tag.  A quote opens a value only after an equals sign, as browsers read it.
+_ATTRIBUTES = re.compile(r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+")
 _ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 _NAME = re.compile(r"[a-z]+")
-#: The heading that an element starts with, perhaps inside other elements.
-_TITLE = re.compile(r"(?:\s+|<(?!/|h[1-6]\b)[a-z][^<>]*>){0,16}+<(h[1-6])\b[^<>]*>(.{0,1000}?)</\1\s*>", re.I | re.S)
+#: The start of the heading that an element begins with, perhaps inside other elements.
+_TITLE = re.compile(r"(?:\s+|<(?!/|h[1-6]\b)[a-z][^<>]*>){0,16}+<h[1-6]\b[^<>]*>", re.I)
+#: What a form holds only if it is wrapped around the page.
+_LANDMARK = r"<(?:article|main|h1)\b"
 _TAG = re.compile(r"<[^>]*>")
 
 
@@ -95,35 +97,70 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
-def _doubt(attributes: list[tuple[str, str]], title: set[str]) -> float:
-    """What the names of an element inside an article cost its text; topics that its title repeats cost nothing."""
+class Page:
+    """The text of a page, with searches that pass over it once however often they are asked."""
+
+    def __init__(self, html: str):
+        self.html = html
+        self._next: dict[str, tuple[int, int, int]] = {}
+        end = len(html)
+        while end and (html[end - 1].isspace() or html[end - 1] == ">"):
+            end = html.rfind("<", 0, end - 1) if html[end - 1] == ">" else end - 1
+            if end < 0:
+                end = len(html)
+                break
+        #: Nothing but tags and space follows this place.
+        self.last_text = end
+
+    def find(self, pattern: str, at: int) -> tuple[int, int]:
+        """Start and end of the first match from ``at`` on, or the end of the page twice; ``at`` never goes back by much."""
+        asked, start, end = self._next.get(pattern, (0, -1, -1))
+        if not asked <= at <= start:
+            match = re.compile(pattern, re.I).search(self.html, at)
+            start, end = match.span() if match else (len(self.html), len(self.html))
+            self._next[pattern] = (at, start, end)
+        return start, end
+
+    def title(self, at: int) -> str:
+        """The heading that an element opened before ``at`` begins with."""
+        start = _TITLE.match(self.html, at)
+        return self.html[start.end():self.find(r"</?h[1-6]\b", start.end())[0]] if start else ""
+
+    def is_wrapped_by_form(self, at: int, first: bool) -> bool:
+        """Does a form that opens before ``at`` hold the page, and not fields to fill in?  ``first``: no text stands before it."""
+        end = self.find(r"</form\s*>", at)[0]
+        return self.find(_LANDMARK, at)[0] < end or first and end >= self.last_text
+
+
+def _doubt(names: list[str], title: set[str]) -> float:
+    """What the names of an element inside an article cost its text; topics that its own heading repeats cost nothing."""
     doubt = 0.0
-    for attribute, value in attributes:
-        for name in value.lower().strip("\"'").split():
-            parts = set(_NAME.findall(name))
-            if parts & (BOILERPLATE_NAMES | COMMENT_NAMES) - TOPICS:
-                doubt = max(doubt, NAMED)
-            elif parts & TOPICS - title:
-                doubt = max(doubt, TOPIC if name in TOPICS and attribute.lower() != "id" else TOPIC_PART)
+    for name in names:
+        parts = set(_NAME.findall(name))
+        unexplained = parts & (BOILERPLATE_NAMES | COMMENT_NAMES) - (TOPICS & title)
+        if unexplained - TOPICS or unexplained and parts <= BOILERPLATE_NAMES | COMMENT_NAMES:
+            return REGION
+        doubt = max(doubt, TOPIC_PART if unexplained else 0.0)
     return doubt
 
 
-def _element(tag: str, number: int, attributes: str, outer: Element, html: str, at: int) -> Element:
+def _element(tag: str, number: int, attributes: str, outer: Element, page: Page, at: int, first: bool) -> Element:
     """An element that opens before ``at``, and whether it is content (1), boilerplate (-1) or as its parent."""
     found = _ATTRIBUTE.findall(attributes) if attributes and tag not in ("html", "body") else []
     if tag in HEADINGS:
         # A heading's id is the address of its own words.
         found = [(attribute, value) for attribute, value in found if attribute.lower() != "id"]
-    names = {name for _, value in found for name in _NAME.findall(value.lower())}
-    if outer.in_article and not outer.in_comments and outer.region >= 0 and tag not in BOILERPLATE_TAGS:
-        title = _TITLE.match(html, at) if names & TOPICS else None
-        repeated = set(_NAME.findall(unescape(_TAG.sub(" ", title.group(2))).lower())) if title else set()
-        doubt = max(outer.doubt, _doubt(found, repeated))
-        # A section named after its topic is judged by its text and links, like one that is named for boilerplate.
+    values = [name for _, value in found for name in value.lower().strip("\"'").split()]
+    names = {part for name in values for part in _NAME.findall(name)}
+    kind = "div" if tag == "form" and page.is_wrapped_by_form(at, first) else tag
+    if outer.in_article and not outer.in_comments and outer.region >= 0 and kind not in BOILERPLATE_TAGS:
+        title = set(_NAME.findall(unescape(_TAG.sub(" ", page.title(at))).lower())) if names & TOPICS else set()
+        doubt = max(outer.doubt, _doubt(values, title))
+        # A section named after its topic is judged by its text and links.
         region = 0 if doubt or names & TOPICS else outer.region
         return Element(tag, number, region, in_article=True, doubt=doubt)
-    region, in_comments = _region(tag, names, outer)
-    return Element(tag, number, region, in_comments, outer.in_article or tag in CONTENT_TAGS and region > 0)
+    region, in_comments = _region(kind, names, outer)
+    return Element(tag, number, region, in_comments, outer.in_article or kind in CONTENT_TAGS and region > 0)
 
 
 def _region(tag: str, names: set[str], outer: Element) -> tuple[int, bool]:
@@ -144,6 +181,7 @@ def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order; broken and unclosed markup is read as far as it makes sense."""
     found: list[Block] = []
     stack = [Element("", 0)]
+    page, opened = Page(html), Counter()
     counter, current, links, at = 0, None, 0, 0
 
     def add(text: str) -> None:
@@ -160,21 +198,28 @@ def blocks(html: str) -> list[Block]:
 
     while at < len(html):
         token = _TOKEN.search(html, at)
-        if token is None:
+        end = token.end() if token else len(html)
+        if token and not token.group().startswith("<!--"):
+            end = _ATTRIBUTES.match(html, end).end() if token.group(2) else end
+            if html[end:end + 1] != ">":
+                # Quotes that do not match up: the tag ends at the next bracket.
+                end = page.find(">", token.end())[0]
+            end += 1
+        if token is None or end > len(html):
             add(html[at:])
             break
         if token.start() > at:
             add(html[at:token.start()])
-        at = token.end()
+        at, attributes = end, html[token.end():end - 1]
         tag = (token.group(2) or "").lower()
         if not tag:
             continue
         closing = bool(token.group(1))
         if tag in SKIPPED:
             if not closing:
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+                start, end = page.find(rf"</{re.escape(tag)}\s*>", at)
                 # An element that is never closed hides only its own tag, not the rest of the page.
-                at = end.end() if end else at
+                at = end if start < end else at
             continue
         if tag in INLINE:
             if tag == "a":
@@ -188,14 +233,17 @@ def blocks(html: str) -> list[Block]:
         if tag in VOID:
             continue
         if closing:
-            place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if place:
-                del stack[place:]
+            while opened[tag]:
+                last = stack.pop().tag
+                opened[last] -= 1
+                if last == tag:
+                    break
             continue
         if tag == "p" and stack[-1].tag == "p" or tag == "li" and stack[-1].tag == "li":
-            stack.pop()
+            opened[stack.pop().tag] -= 1
         counter += 1
-        stack.append(_element(tag, counter, token.group(3), stack[-1], html, at))
+        opened[tag] += 1
+        stack.append(_element(tag, counter, attributes, stack[-1], page, at, not found))
     return [block for block in found if block.text]
 
 
