@@ -28,7 +28,7 @@ from taxilens.sources.geojson import AREA_TYPES
 #: Default band height in degrees of latitude.
 BAND_HEIGHT = 0.001
 #: Default cell width in degrees of longitude within a band.
-CELL_WIDTH = 0.01
+CELL_WIDTH = 0.005
 #: Largest band index (in band-edge entries) that is broadcast to every executor.
 MAX_BROADCAST_EDGES = 2_000_000
 
@@ -138,6 +138,9 @@ def band_index(zone: DataFrame, band_height: float = BAND_HEIGHT, pad: float = 0
     the entry is listed in every cell that range (padded) touches, while the
     ray-crossing test still sees all the zone's edges of the band.  Without a
     cell width every band is one row with ``cell`` 0.
+
+    A cell that no edge of a zone comes near lies wholly inside or outside of it.  Inside, the entry
+    is marked ``whole`` and needs no edges; outside, there is none.  Most points are thus placed by their cell alone.
     """
     outlines = zone_outlines(zone)
     per_band = outlines.select(
@@ -158,12 +161,25 @@ def band_index(zone: DataFrame, band_height: float = BAND_HEIGHT, pad: float = 0
     cells = (F.sequence(cell_of(F.col("bminx") - pad, cell_width), cell_of(F.col("bmaxx") + pad, cell_width))
              if cell_width else F.array(F.lit(0).cast("long")))
     bounded = bounded.withColumn("edges", F.transform("edges", edge_with_constants))
+    placed = bounded.withColumn("cell", F.explode(cells)).withColumn("whole", F.lit(False))
+    if cell_width and not pad:
+        placed = _with_whole_cells(placed, band_height, cell_width)
     entry = F.struct("priority", "zone_id", "borough_num", "minx", "miny", "maxx", "maxy",
-                     "bminx", "bmaxx", "edges")
-    placed = bounded.select("band", F.explode(cells).alias("cell"), entry.alias("entry"))
+                     "bminx", "bmaxx", "whole", "edges")
+    placed = placed.select("band", "cell", entry.alias("entry"))
     return placed.groupBy("band", "cell").agg(F.sort_array(F.collect_list("entry")).alias("zones"))
 
 
+def _with_whole_cells(placed: DataFrame, band_height: float, cell_width: float) -> DataFrame:
+    """Entries per cell with ``whole`` set and no edges where the cell lies inside the zone; those outside are dropped."""
+    west, south = F.col("cell") * cell_width, F.col("band") * band_height
+    # A hundredth of a cell on each side makes up for rounding at cell borders.
+    near = F.exists("edges", lambda e: (e["xlo"] <= west + 1.01 * cell_width) & (e["xhi"] >= west - 0.01 * cell_width))
+    state = crossing_state(F.col("edges"), west + cell_width / 2, south + band_height / 2)
+    judged = placed.withColumn("near", near).withColumn("whole", ~F.col("near") & (state % 2 == 1)).where("near or whole")
+    return judged.withColumn("edges", F.when(F.col("near"), F.col("edges")).otherwise(F.slice("edges", 1, 0))).drop("near")
+
+
 def stage_table(df: DataFrame, kind: str) -> DataFrame:
     """Write a zone-derived table once below the shared checkpoint folder and read it back."""
     path = work_path(df.sparkSession, kind)
@@ -253,14 +269,14 @@ def strictly_inside(z: Column, x: Column, y: Column) -> Column:
     """Is (x, y) in the interior of band entry z (even-odd rule, boundary excluded)?"""
     in_box = (x > z["bminx"]) & (x < z["bmaxx"]) & (y > z["miny"]) & (y < z["maxy"])
     state = crossing_state(z["edges"], x, y)
-    return in_box & (state > 0) & (state % 2 == 1)
+    return F.when(z["whole"], F.lit(True)).otherwise(in_box & (state > 0) & (state % 2 == 1))
 
 
 def meets(z: Column, x: Column, y: Column) -> Column:
     """Does (x, y) lie inside band entry z or on its boundary?"""
     in_box = (x >= z["bminx"]) & (x <= z["bmaxx"]) & (y >= z["miny"]) & (y <= z["maxy"])
     state = crossing_state(z["edges"], x, y)
-    return in_box & ((state < 0) | (state % 2 == 1))
+    return F.when(z["whole"], F.lit(True)).otherwise(in_box & ((state < 0) | (state % 2 == 1)))
 
 
 def segment_distance(e: Column, x: Column, y: Column) -> Column:

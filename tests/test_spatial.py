@@ -6,6 +6,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from taxilens.operators import spatial
+from taxilens.plans.common import zone_table
 from taxilens.sources import geojson, tables
 from tests.geometry_helpers import box, feature, parse, priority_order, strictly_inside
 
@@ -104,3 +105,12 @@ def test_band_index_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert tagged.where(F.col("zone").isNotNull()).count() > 0
+
+
+def test_most_points_are_placed_by_their_cell_alone(spark, sf01):
+    index, grid = spatial.prepare_index(zone_table(spark, sf01))
+    trips = tables.trips(spark, sf01).where("pickup_latitude is not null and pickup_longitude is not null")
+    band, cell = spatial.band_of(F.col("pickup_latitude"), grid.band_height), spatial.cell_of(F.col("pickup_longitude"), grid.cell_width)
+    met = trips.select(band.alias("band"), cell.alias("cell")).join(index, ["band", "cell"]).select(F.inline("zones"))
+    whole, tested = met.agg(F.count_if("whole"), F.count_if(~F.col("whole"))).first()
+    assert whole > tested
