@@ -200,10 +200,10 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     afterwards; null becomes empty.  Rows are told apart by a number of their own, so ids may be null or repeat.
     A column named ``runs`` is replaced, and all others pass through.
     """
-    # The generator keeps the optimizer from copying the expression behind the text into each use of it.
+    # Generators keep the optimizer from copying the expression behind a text into each use of it.
     others = [name for name in docs.columns if name != "text"]
     rows = docs.select(F.struct(*others).alias("doc"), F.explode(F.array(F.col("text").cast("string"))).alias("text"))
-    quiet = rows.withColumn("text", text_without_tiles("text")).where("text is not null")
+    quiet = rows.select("doc", F.explode(F.array(text_without_tiles("text"))).alias("text")).where("text is not null")
     suspect = stage(rows.where(text_without_tiles("text").isNull())
                     .withColumn("row", F.monotonically_increasing_id()), "suspect-texts")
     tiles = suspect.select("row", "text").mapInPandas(
