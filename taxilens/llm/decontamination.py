@@ -3,7 +3,7 @@
 Numbers, names and units become typed placeholders, so a question with other values keeps its template.
 A capital may start a name or just a sentence, and copies may change case, so every text is read in three
 ways and a window is shared if any reading agrees.  Windows of five template words are hashed and joined;
-a document holds an item when it has at least 80% of the item's windows.  Where the shared windows hold
+a document holds an item when one stretch of it has at least 80% of the item's windows.  Where the shared windows hold
 placeholders, a slot check then requires that equal values in the item are equal in the document too: a
 renamed question substitutes consistently, while unrelated text that only looks alike does not.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxilens.llm.common import read_table, stage
@@ -79,6 +79,21 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, sized).where((F.col("size") == WINDOW_WORDS) | (F.col("places") == 1)).distinct()
 
 
+def _together(shared: DataFrame) -> DataFrame:
+    """The shared windows that lie in a stretch of the document with enough of the item's windows, with its ``share``.
+
+    A stretch is up to half as long again as the item, so that a copy may have words added, while windows
+    scattered over a long text are no copy.
+    """
+    reach = F.col("places") + F.floor(F.col("places") / 2)
+    # In this unit a stretch has length 1, and no two places are exactly that far apart.
+    spot = 2 * F.col("doc_place") / (2 * reach + 1)
+    pair = Window.partitionBy("doc_id", "item_id").orderBy("spot")
+    ending = shared.withColumn("spot", spot).withColumn(
+        "share", F.size(F.collect_set("place").over(pair.rangeBetween(-1, 0))) / F.col("places"))
+    return ending.withColumn("share", F.max("share").over(pair.rangeBetween(0, 1))).where(F.col("share") >= MIN_SHARE).drop("spot")
+
+
 def _consistent(shared: DataFrame, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """How far the placeholders of each pair stand for the same values throughout, as ``agreeing``.
 
@@ -106,7 +121,7 @@ def _consistent(shared: DataFrame, docs: DataFrame, benchmark: DataFrame) -> Dat
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id``, ``item_id`` and ``share`` of the item's windows for every item that a document holds.
+    """``doc_id``, ``item_id`` and ``share`` of the item's windows for every item that a document holds in one place.
 
     Null and empty texts hold nothing and items without words are held by nothing.  Items of fewer
     words than a window are looked up in windows of their own size.  Repeated rows count once.
@@ -116,10 +131,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     shared = [template_windows(docs, "doc_id", size).select("doc_id", F.col("place").alias("doc_place"), "window")
               .join(items.where(F.col("size") == size), "window") for size in (WINDOW_WORDS, *short)]
     shared = stage(reduce(DataFrame.union, shared), "shared-windows")
-    held = (shared.groupBy("doc_id", "item_id").agg((F.count_distinct("place") / F.first("places")).alias("share"))
-            .where(F.col("share") >= MIN_SHARE))
-    held = stage(held, "held-items")
-    slots = _consistent(shared.join(held.select("doc_id", "item_id"), ["doc_id", "item_id"], "left_semi"), docs, benchmark)
+    # Only pairs that share enough windows anywhere can do so in one place.
+    likely = (shared.groupBy("doc_id", "item_id").agg((F.count_distinct("place") / F.first("places")).alias("share"))
+              .where(F.col("share") >= MIN_SHARE).select("doc_id", "item_id"))
+    together = stage(_together(shared.join(likely, ["doc_id", "item_id"], "left_semi")), "windows-together")
+    held = together.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
+    slots = _consistent(together, docs, benchmark)
     return (held.join(slots, ["doc_id", "item_id"], "left")
             .where(F.coalesce("agreeing", F.lit(1.0)) >= MIN_SHARE).select("doc_id", "item_id", "share"))
 

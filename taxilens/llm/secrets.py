@@ -10,6 +10,7 @@ evidence and outnumber short ones differently in each corpus.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -38,28 +39,53 @@ TEXT_CORRELATION = 0.4
 P_STEPS_PER_DECADE = 10
 LAST_P_STEP = 300
 
-SPAN = "array<struct<start:bigint,rank:int,kind:string,end:bigint,step:int,band:int>>"
+#: ``extra`` is the number of bytes by which a span's place in UTF-8 exceeds its place in code points.
+SPAN = "array<struct<start:bigint,rank:int,kind:string,end:bigint,extra:bigint,step:int,band:int>>"
+HITS = "array<struct<start:bigint,end:bigint,extra:bigint,value:string>>"
 
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda total, v: total + v)
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, also where the body uses it for every element of an array."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Running results of ``join`` over an array; the second argument is null for the first elements.
+
+    Each pass doubles how far back an element reaches, so n elements take n log n steps.
+    """
+    def passes(given: Column) -> Column:
+        last = F.floor(F.log2(F.greatest(F.size(given), F.lit(1)))).cast("int")
+        reaches = F.transform(F.sequence(F.lit(0), last), lambda k: F.pow(F.lit(2), k).cast("int"))
+        return F.aggregate(reaches, given, lambda done, reach: F.transform(
+            done, lambda value, i: join(value, F.get(done, i - reach))))
+
+    return _with(values, passes)
+
+
+def _running_sum(values: Column) -> Column:
+    return _running(values, lambda value, before: value + F.coalesce(before, F.lit(0).cast("long")))
 
 
 def _hits(text: Column, pattern: str) -> Column:
-    """All leftmost non-overlapping matches as structs of start, end (code points, end exclusive) and value.
+    """All leftmost non-overlapping matches of ASCII characters, with start and end (code points, end exclusive).
 
-    The pieces between the matches alternate with them, so their lengths place every match.
+    The pieces between the matches alternate with them, so running sums of their lengths place every match.
     """
-    gaps = F.transform(F.split(text, pattern, -1), lambda piece: F.length(piece).cast("long"))
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    lengths = F.transform(found, lambda hit: F.length(hit).cast("long"))
+    def ends(parts: Column) -> Column:
+        gap = lambda i: F.get(parts["gaps"], i)
+        chars = F.transform(parts["found"], lambda hit, i: (F.length(gap(i)) + F.length(hit)).cast("long"))
+        extra = F.transform(parts["found"], lambda _, i: (F.octet_length(gap(i)) - F.length(gap(i))).cast("long"))
+        sums = F.struct(parts["found"].alias("found"), _running_sum(chars).alias("ends"), _running_sum(extra).alias("extra"))
+        return _with(sums, placed)
 
-    def placed(hit: Column, i: Column) -> Column:
-        start = _sum(F.slice(gaps, F.lit(1), i + 1)) + _sum(F.slice(lengths, F.lit(1), i))
-        return F.struct(start.alias("start"), (start + F.length(hit)).alias("end"), hit.alias("value"))
+    def placed(sums: Column) -> Column:
+        return F.transform(sums["found"], lambda hit, i: F.struct(
+            (F.get(sums["ends"], i) - F.length(hit)).alias("start"), F.get(sums["ends"], i).alias("end"),
+            F.get(sums["extra"], i).alias("extra"), hit.alias("value")))
 
-    empty = F.array().cast("array<struct<start:bigint,end:bigint,value:string>>")
-    return F.when(text.rlike(pattern), F.transform(found, placed)).otherwise(empty)
+    parts = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
+    return F.when(text.rlike(pattern), _with(parts, ends)).otherwise(F.array().cast(HITS))
 
 
 def _normal_tail_exponent(z: Column) -> Column:
@@ -68,6 +94,18 @@ def _normal_tail_exponent(z: Column) -> Column:
     return F.lit(0.30103) + (0.717 * above + 0.416 * above * above) * F.lit(0.4342945)
 
 
+def _serial_correlation(codes: Column) -> Column:
+    """Correlation of each character code with the next one; 1 where all codes are equal."""
+    n = F.size(codes)
+    mean = F.aggregate(codes, F.lit(0.0), lambda a, c: a + c) / n
+    spread = F.aggregate(codes, F.lit(0.0), lambda a, c: a + c * c) - mean * mean * n
+    products = F.zip_with(F.slice(codes, F.lit(1), n - 1), F.slice(codes, F.lit(2), n - 1), lambda a, b: a * b)
+    # The sum of (a - mean) * (b - mean) over neighbours, without the mean inside the loop.
+    lagged = (F.aggregate(products, F.lit(0.0), lambda a, c: a + c)
+              - mean * (2 * mean * n - F.get(codes, F.lit(0)) - F.get(codes, n - 1)) + (n - 1) * mean * mean)
+    return F.when(spread > 1e-6, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), lagged / spread))).otherwise(1.0)
+
+
 def _evidence(run: Column) -> Column:
     """-log10 p of a run being ordinary text, from the three tests combined."""
     symbols = F.regexp_extract_all(run, F.lit("."), F.lit(0))
@@ -91,13 +129,7 @@ def _evidence(run: Column) -> Column:
     expected = TEXT_CLASS_CHANGES * (n - 1)
     runs = (classes - expected) / F.sqrt(expected * (1 - TEXT_CLASS_CHANGES))
 
-    codes = F.transform(symbols, lambda s: F.ascii(s).cast("double"))
-    total = F.aggregate(codes, F.lit(0.0), lambda a, c: a + c)
-    spread = F.aggregate(codes, F.lit(0.0), lambda a, c: a + c * c) - total * total / n
-    steps = F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1),
-                       lambda a, b: (a - total / n) * (b - total / n))
-    lagged = F.aggregate(steps, F.lit(0.0), lambda a, c: a + c)
-    correlation = F.coalesce(F.try_divide(lagged, spread), F.lit(1.0))
+    correlation = _with(F.transform(symbols, lambda s: F.ascii(s).cast("double")), _serial_correlation)
     serial = (F.lit(TEXT_CORRELATION) - correlation) * F.sqrt(n)
     return _normal_tail_exponent((uniformity + runs + serial) / F.sqrt(F.lit(3.0)))
 
@@ -111,31 +143,57 @@ def _spans(hits: Column, kind: str) -> Column:
         else:
             step, band = F.lit(None).cast("int"), F.lit(None).cast("int")
         return F.struct(hit["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"),
-                        hit["end"].alias("end"), step.alias("step"), band.alias("band"))
+                        hit["end"].alias("end"), hit["extra"].alias("extra"), step.alias("step"), band.alias("band"))
 
     return F.transform(hits, span).cast(SPAN)
 
 
+def _count_before(points: Column, limits: Column, or_at: bool) -> Column:
+    """For each limit, the number of points before it, or also at it; both arrays ascend.
+
+    In a sorted merge of both, a limit's place less the number of limits before it is that count.
+    """
+    merged = F.array_sort(F.concat(
+        F.transform(points, lambda p: F.struct(p.alias("at"), F.lit(1).alias("side"))),
+        F.transform(limits, lambda p: F.struct(p.alias("at"), F.lit(2 if or_at else 0).alias("side")))))
+    places = F.transform(merged, lambda m, i: F.struct(m["side"].alias("side"), i.alias("place")))
+    return F.transform(F.filter(places, lambda p: p["side"] != 1), lambda p, i: p["place"] - i)
+
+
 def _unnamed(runs: Column, named: Column) -> Column:
-    """What the pattern spans leave of each run, as hits; pieces shorter than a run are dropped."""
-    def with_cuts(run: Column) -> Column:
-        cuts = F.filter(named, lambda s: (s["start"] < run["end"]) & (run["start"] < s["end"]))
-        return F.struct(run.alias("run"), cuts.alias("cuts"))
+    """What the pattern spans leave of each run, as hits; pieces shorter than a run are dropped.
+
+    Spans are in order of their starts but may overlap, so a piece begins after the furthest end before it.
+    """
+    def counted(both: Column) -> Column:
+        runs, starts, reached = both["runs"], both["starts"], both["reached"]
+        first = _count_before(reached, F.transform(runs, lambda r: r["start"]), or_at=True)
+        last = _count_before(starts, F.transform(runs, lambda r: r["end"]), or_at=False)
+        return _with(F.struct(both.alias("both"), first.alias("first"), last.alias("last")), cut)
 
-    def pieces(both: Column) -> Column:
-        run, cuts = both["run"], both["cuts"]
+    def cut(known: Column) -> Column:
+        starts, reached = known["both"]["starts"], known["both"]["reached"]
 
-        def piece(i: Column) -> Column:
-            # Spans are in order of their starts but may overlap, so a piece begins after all spans before it.
-            start = F.greatest(run["start"], F.array_max(F.transform(F.slice(cuts, F.lit(1), i), lambda s: s["end"])))
-            end = F.coalesce(F.get(cuts, i)["start"], run["end"])
-            value = F.substring(run["value"], (start - run["start"] + 1).cast("int"), (end - start).cast("int"))
-            return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
+        def pieces(run: Column, at: Column) -> Column:
+            # Bytes, since a slice of them does not read the run from its beginning.
+            return _with(F.struct(run.alias("run"), run["value"].cast("binary").alias("bytes")), lambda held: F.filter(
+                F.transform(F.sequence(F.get(known["first"], at), F.get(known["last"], at)), lambda i: piece(held, i, at)),
+                lambda p: p["end"] - p["start"] >= RUN_LENGTH))
 
-        left = F.transform(F.sequence(F.lit(0), F.size(cuts)), piece)
-        return F.when(F.size(cuts) == 0, F.array(run)).otherwise(F.filter(left, lambda p: p["end"] - p["start"] >= RUN_LENGTH))
+        def piece(held: Column, i: Column, at: Column) -> Column:
+            run = held["run"]
+            start = F.greatest(run["start"], F.get(reached, i - 1))
+            end = F.when(i < F.get(known["last"], at), F.get(starts, i)).otherwise(run["end"])
+            value = F.substring(held["bytes"], (start - run["start"] + 1).cast("int"), F.greatest(end - start, F.lit(0)).cast("int"))
+            return F.struct(start.alias("start"), end.alias("end"), run["extra"].alias("extra"), value.cast("string").alias("value"))
 
-    return F.flatten(F.transform(F.transform(runs, with_cuts), pieces))
+        return F.flatten(F.transform(known["both"]["runs"], pieces))
+
+    def placed(spans: Column) -> Column:
+        return F.struct(runs.alias("runs"), F.transform(spans, lambda s: s["start"]).alias("starts"),
+                        _running(F.transform(spans, lambda s: s["end"]), F.greatest).alias("reached"))
+
+    return F.when(F.size(runs) == 0, runs).otherwise(_with(_with(named, placed), counted))
 
 
 def _with_candidates(docs: DataFrame) -> DataFrame:
@@ -196,15 +254,22 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     limits = discovery_limits(stage(_with_candidates(docs.select("text")).select("tested"), "tested-runs"))
     marked = _with_candidates(docs).select("doc", _accepted(limits).alias("secrets"))
     text = F.col("doc.text").cast("string")
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
 
-    def cut(done: Column, span: Column) -> Column:
-        before = F.substring(text, (done["end"] + 1).cast("int"), (span["start"] - done["end"]).cast("int"))
-        added = F.when(span["start"] >= done["end"], F.concat(done["text"], before, F.lit(mask))).otherwise(done["text"])
-        return F.struct(added.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+    def between(held: Column) -> Column:
+        # Places in bytes, since a slice of bytes does not read the text from its beginning.
+        reached, data = held["reached"], held["bytes"]
+
+        def part(span: Column, i: Column) -> Column:
+            done, at = F.coalesce(F.get(reached, i - 1), F.lit(0)), span["start"] + span["extra"]
+            before = F.substring(data, (done + 1).cast("int"), F.greatest(at - done, F.lit(0)).cast("int")).cast("string")
+            return F.when(at >= done, F.concat(before, F.lit(mask))).otherwise("")
+
+        rest = F.substring(data, (F.element_at(reached, -1) + 1).cast("int"), F.length(data)).cast("string")
+        return F.concat(F.array_join(F.transform(held["secrets"], part), ""), rest)
 
-    masked = F.aggregate("secrets", start, cut, lambda done: F.concat(
-        done["text"], F.substring(text, (done["end"] + 1).cast("int"), F.length(text))))
+    masked = _with(F.col("secrets"), lambda spans: _with(F.struct(
+        spans.alias("secrets"), text.cast("binary").alias("bytes"),
+        _running(F.transform(spans, lambda s: s["end"] + s["extra"]), F.greatest).alias("reached")), between))
     result = marked.select("doc", F.when(F.size("secrets") > 0, masked).otherwise(text).alias("_masked"))
     changed = {"text": F.col("_masked"), "n_chars": F.length("_masked").cast("long")}
     return result.select(*[changed[c].alias(c) if c in changed else F.col("doc").getField(c).alias(c) for c in docs.columns])
