@@ -138,3 +138,11 @@ def test_feed_ingest_classifies_each_line_once_across_restarts(spark):
     ledger = spark.read.parquet(f"{out}/ledger_trip").unionByName(spark.read.parquet(f"{out}/ledger_fare"))
     statuses = bag(ledger, ["file_name", "line_no", "status"])
     assert sum(statuses.values()) == sum(len(u) for u in units) == len({k[:2] for k in statuses})
+
+
+def test_only_partners_of_late_rows_leave_the_earlier_deliveries(spark):
+    earlier = spark.createDataFrame([fare(f"M{n}", n, 9.0, 1) for n in range(500)], FARES_SCHEMA)
+    new = spark.createDataFrame([trip("M7", 7, 0.5, 0.5, 1, 2), trip("M8", 9000, 0.5, 0.5, 1, 2)], TRIPS_SCHEMA)
+    late, partners = jobs.late_meetings(new, earlier)
+    assert [r["medallion"] for r in late.collect()] == ["M7"]
+    assert [r["medallion"] for r in partners.collect()] == ["M7"]
