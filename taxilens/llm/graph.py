@@ -16,13 +16,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
     both = _both_ways(edges)
     least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them (edges run from larger to smaller)."""
     least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    moved = edges.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    moved = edges.join(least.hint("merge"), "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
 
 
@@ -37,6 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nulls are not.  Alternates large-star and small-star steps until the edges stay as they are,
     which takes a number of rounds logarithmic in the longest chain.  A node's neighbours are only
     ever reduced to their minimum, so a node with a third of all edges needs no large group.
+    Edges and nodes meet in sort-merge joins: many rounds of broadcasts would pile up in the driver's memory.
     """
     current = stage(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                     .distinct(), "edges")

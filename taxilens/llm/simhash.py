@@ -97,7 +97,7 @@ def _midpoint_links(prints: DataFrame) -> DataFrame:
                 .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("midpoint")))
 
     centres = around([0, *singles]).groupBy("midpoint").agg(F.min("fingerprint").alias("a"))
-    return (around([0, *singles, *doubles]).join(centres, "midpoint")
+    return (around([0, *singles, *doubles]).join(centres.hint("merge"), "midpoint")
             .where("a <> fingerprint").select("a", F.col("fingerprint").alias("b")).distinct())
 
 
@@ -109,11 +109,11 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     """
     postings = stage(_postings(prints), "postings")
     lengths = postings.groupBy("triple", "bytes").agg(F.count("*").alias("n")).where("n > 1")
-    placed = stage(postings.join(lengths, ["triple", "bytes"]), "shared-postings")
+    placed = stage(postings.join(lengths.hint("merge"), ["triple", "bytes"]), "shared-postings")
     short = placed.where(F.col("n") <= PAIRWISE_POSTING)
     other = short.select("triple", "bytes", F.col("fingerprint").alias("b"))
     a, b = F.col("fingerprint"), F.col("b")
-    pairs = (short.join(other, ["triple", "bytes"]).where(a < b)
+    pairs = (short.join(other.hint("merge"), ["triple", "bytes"]).where(a < b)
              .where(_shared_bytes(a, b) >= SHARED_BYTES)
              .where(F.bit_count(a.bitwiseXOR(b)) <= MAX_DISTANCE)
              .select(a.alias("a"), "b"))
@@ -127,17 +127,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     A component holds all documents reachable over links of at most three differing bits;
     its id is its smallest ``doc_id``.  Equal texts share a fingerprint, so copies are reduced to one
     node before any comparison.  Null and empty texts have fingerprint 0.  Repeated rows each get a
-    row; a null ``doc_id`` never names a component unless all its members are null.
+    row; a null ``doc_id`` never names a component unless all its members are null.  Tables that grow with the
+    documents meet in sort-merge joins, so none of them passes through the driver.
     """
     marked = stage(with_fingerprints(docs, shingle_words), "fingerprints")
     prints = stage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     groups = connected_components(fingerprint_links(prints.select("fingerprint")))
-    member = prints.join(groups, prints["fingerprint"] == groups["node"], "left").select(
+    member = prints.join(groups.hint("merge"), prints["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     names = stage(member, "members")
     least = names.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = stage(names.join(least, "component").select("fingerprint", "component_id"), "components")
-    return marked.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    labels = stage(names.join(least.hint("merge"), "component").select("fingerprint", "component_id"), "components")
+    return marked.join(labels.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
