@@ -1,6 +1,6 @@
 """Quality classifier by pairwise ranking.
 
-A Bradley-Terry model learns from pairs of a good and a poor document: the chance that the good one
+A Bradley-Terry model learns from all pairs of a good and a poor document: the chance that the good one
 wins is the logistic function of the difference of their strengths, and a strength is linear in
 features of the whole text.  The decision threshold is the quantile of the strengths that
 leaves the share of poor documents seen in training below it.
@@ -9,22 +9,26 @@ leaves the share of poor documents seen in training below it.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.llm.common import read_table
-from taxilens.llm.labelled import fit_logistic, fold, sigmoid, training_sample
+from taxilens.llm.labelled import fold, sigmoid
 
 FOLDS = 5
 HELD_OUT_FOLD = 0
 #: Score at and above which a document is predicted to be good.
 ACCEPT = 0.3
-PREFERENCE_PAIRS = 100_000
+#: Documents of one label count together in pairs when their strengths lie in one step of this width.
+STRENGTH_STEP = 1 / 16
+BLOCK_ROWS = 4096
 
 _SYMBOLS = [ord(c) for c in "#*$%&|<>{}[]\\^~_=+@"]
 _MARKS = [ord(c) for c in ".,;:?'\"()-"]
@@ -78,35 +82,101 @@ class Ranking:
         return sigmoid((self.strengths(x) - self.threshold) / 2 + np.log(ACCEPT / (1 - ACCEPT)))
 
 
-def fit_ranking(x: np.ndarray, label: np.ndarray, pairs: int = PREFERENCE_PAIRS, seed: int = 7) -> Ranking:
-    """Learn strengths from random pairs of a good (1) and a poor (0) document.
+def _blocks(rows: Iterable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Features and labels of many rows as arrays."""
+    rows = iter(rows)
+    while block := list(islice(rows, BLOCK_ROWS)):
+        yield np.array([row["x"] for row in block]), np.array([row["label"] for row in block])
 
+
+def _sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys, kind="stable")
+    found, starts = np.unique(keys[order], return_index=True)
+    return found, np.add.reduceat(values[order], starts)
+
+
+def _merged(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return _sum_by_key(np.concatenate([a[0], b[0]]), np.concatenate([a[1], b[1]]))
+
+
+def _moments(x: np.ndarray, label: np.ndarray, model: Ranking) -> tuple[np.ndarray, np.ndarray]:
+    """Count, sums and products of the scaled features per label and step of strength."""
+    z = np.column_stack([np.ones(len(x)), (x - model.centre) / model.scale])
+    steps = np.floor(z[:, 1:] @ model.weights / STRENGTH_STEP).astype(int)
+    return _sum_by_key(2 * steps + label, z[:, :, None] * z[:, None, :])
+
+
+def _newton_step(keys: np.ndarray, moments: np.ndarray, weights: np.ndarray, penalty: float) -> np.ndarray:
+    """Newton's step for the mean logistic loss over all pairs of a good and a poor document, with a ridge penalty."""
+    good, poor = moments[keys % 2 == 1], moments[keys % 2 == 0]
+    (n_good, x_good), (n_poor, x_poor) = [(m[:, 0, 0], m[:, 0, 1:]) for m in (good, poor)]
+    lost = sigmoid((x_poor @ weights / n_poor)[None, :] - (x_good @ weights / n_good)[:, None])
+    bend = lost * (1 - lost)
+    pairs = n_good.sum() * n_poor.sum()
+    slope = (n_good @ lost @ x_poor - lost @ n_poor @ x_good) / pairs + penalty * weights
+    crossed = x_good.T @ bend @ x_poor
+    curve = (np.tensordot(bend @ n_poor, good[:, 1:, 1:], 1) + np.tensordot(n_good @ bend, poor[:, 1:, 1:], 1)
+             - crossed - crossed.T) / pairs + penalty * np.eye(len(weights))
+    return np.linalg.solve(curve, slope)
+
+
+def _between(strengths: RDD, below: int) -> float:
+    """The middle between the ``below``-th smallest strength and the next."""
+    ranked = strengths.sortBy(float).zipWithIndex()
+    return float(np.mean(ranked.filter(lambda s: below - 1 <= s[1] <= below).keys().collect()))
+
+
+def fit_ranking(blocks: RDD, penalty: float = 1e-3, steps: int = 30) -> Ranking:
+    """Learn strengths from every pair of a good (1) and a poor (0) document in blocks of features and labels.
+
+    Each step of Newton's method sums the documents by strength where they lie; the pairs are then weighed
+    between these sums, whose number depends on the range of the strengths and not on the documents.
     With only one label, or none, nothing can be ranked: every strength is 0 and every document is accepted.
     """
-    good, poor = x[label == 1], x[label == 0]
-    if not len(good) or not len(poor):
-        width = x.shape[1] if x.ndim == 2 else len(features(None))
-        return Ranking(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    centre, scale = x.mean(0), x.std(0) + 1e-6
-    draw = np.random.default_rng(seed)
-    won = (good[draw.integers(len(good), size=pairs)] - poor[draw.integers(len(poor), size=pairs)]) / scale
-    # Half of the pairs are read the other way round, so both outcomes occur.
-    sign = np.where(np.arange(pairs) % 2 == 0, 1.0, -1.0)
-    weights = fit_logistic(won * sign[:, None], (sign > 0).astype(float))
-    strengths = ((x - centre) / scale) @ weights
-    share = len(poor) / len(x)
-    return Ranking(centre, scale, weights, float(np.quantile(strengths, share, method="midpoint")))
+    width = len(features(None))
+    model = Ranking(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
+
+    def summed(model: Ranking) -> tuple[np.ndarray, np.ndarray]:
+        none = np.zeros(0, dtype=int), np.zeros((0, width + 1, width + 1))
+        return blocks.map(lambda block: _moments(*block, model)).treeAggregate(none, _merged, _merged)
+
+    keys, moments = summed(model)
+    if len(keys) < 2:
+        return model
+    total = moments.sum(0)
+    centre = total[0, 1:] / total[0, 0]
+    scale = np.sqrt(np.maximum(np.diag(total)[1:] / total[0, 0] - centre ** 2, 0)) + 1e-6
+    # Sums differ in their last digits with the order of adding; rounding makes reruns agree.
+    model = Ranking(centre.round(9), scale.round(9), np.zeros(width), 0.0)
+    for _ in range(steps):
+        step = _newton_step(*summed(model), model.weights, penalty)
+        model = replace(model, weights=model.weights - step)
+        # Smaller steps only follow documents that pass from one step of strength to the next.
+        if np.abs(step).max() < 1e-3:
+            break
+    model = replace(model, weights=model.weights.round(6))
+    poor = int(moments[keys % 2 == 0, 0, 0].sum())
+    return replace(model, threshold=_between(blocks.flatMap(lambda block: model.strengths(block[0]).tolist()), poor))
 
 
 def train(docs: DataFrame, labels: DataFrame, held_out: Column | None = None) -> Ranking:
-    """Fit the ranking on a bounded sample of labelled documents; only their features reach the driver."""
+    """Fit the ranking on every labelled document outside the held-out fold.
+
+    Rows with a null id or label do not count.  Texts are measured where they lie; only their features meet the labels.
+    """
     @F.pandas_udf("array<double>")
     def measured(texts: pd.Series) -> pd.Series:
         return texts.map(features)
 
-    sample = (training_sample(docs, labels, "quality", held_out)
-              .select("doc_id", "label", measured("text").alias("x")).toPandas().sort_values(["doc_id", "label"]))
-    return fit_ranking(np.array(sample["x"].tolist()), sample["label"].to_numpy())
+    seen = F.col("doc_id").isNotNull() if held_out is None else F.col("doc_id").isNotNull() & ~held_out
+    marked = (labels.where(seen & F.col("quality").isin(0, 1))
+              .groupBy("doc_id").agg(F.min("quality").cast("int").alias("label")))
+    rows = docs.where(seen).select("doc_id", measured(F.col("text").cast("string")).alias("x")).join(marked, "doc_id")
+    blocks = rows.select("x", "label").rdd.mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return fit_ranking(blocks)
+    finally:
+        blocks.unpersist()
 
 
 def score(text: Column, ranking: Ranking) -> Column:
