@@ -102,6 +102,28 @@ def test_elbow_centres_are_means(spark, sf001):
         assert ks[0]["cost"] == pytest.approx(d.min(axis=1).sum(), rel=1e-9)
 
 
+def test_converged_centres_equal_plain_k_means(spark):
+    draw = np.random.default_rng(4)
+    x = np.concatenate([draw.normal(c, 0.6, (3000, 3)) for c in ((0, 0, 0), (2, 0, 1), (0, 3, 0))] + [np.ones((500, 3))])
+    rows = spark.createDataFrame(x.tolist(), "a double, b double, c double")
+    starts = [x[:2], x[[5, 3000, 6000, 9400]], np.array([[0.0, 0, 0], [99, 99, 99]])]
+
+    def plain(centres):
+        near = None
+        while True:
+            now = ((x[:, None] - centres[None]) ** 2).sum(2).argmin(1)
+            if near is not None and (now == near).all():
+                return centres
+            near = now
+            centres = np.array([x[near == i].mean(0) if (near == i).any() else c for i, c in enumerate(centres)])
+
+    for found, start in zip(hotspots.converged_centres(rows, starts), starts):
+        assert np.allclose(found, plain(start), atol=1e-9)
+    boxes = hotspots.boxed(x)
+    sums, marks = hotspots.cluster_totals(boxes, starts[1])
+    assert marks[:, 0].sum() == len(x) and np.allclose(sums.sum(0), x.sum(0))
+
+
 def test_address_keys_fold_case_and_outer_space(spark):
     # Made-up addresses and points.
     gaz = spark.createDataFrame([("12 Main St", 2, 40.1, -73.1), ("12 main st ", 1, 40.2, -73.2),
