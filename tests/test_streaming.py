@@ -146,3 +146,12 @@ def test_only_partners_of_late_rows_leave_the_earlier_deliveries(spark):
     late, partners = jobs.late_meetings(new, earlier)
     assert [r["medallion"] for r in late.collect()] == ["M7"]
     assert [r["medallion"] for r in partners.collect()] == ["M7"]
+
+
+def test_one_join_completes_only_pairs_with_a_new_half(spark):
+    trips_seen = spark.createDataFrame([trip("M1", 0, 0.5, 0.5, 1, 1), trip("M2", 5, 0.5, 0.5, 1, 2)], TRIPS_SCHEMA)
+    fares_seen = spark.createDataFrame([fare("M1", 0, 9.0, 1), fare("M1", 0, 8.0, 2), fare("M2", 5, 7.0, 1)], FARES_SCHEMA)
+    sides = [df.withColumn("_new", df["load_batch"] == 2) for df in (trips_seen, fares_seen)]
+    pairs = joins.trip_fare_join(*sides, "_new")
+    assert pairs.columns == joins.JOINED_COLUMNS
+    assert bag(pairs, ["medallion", "total_amount"]) == Counter([("M1", 8.0), ("M2", 7.0)])

@@ -30,6 +30,13 @@ def test_times_around_a_clock_change(spark, zone):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
+def test_fractions_of_seconds_are_cut_toward_zero(spark):
+    rows = spark.createDataFrame([(datetime(2015, 3, 8, 1, 0, 0, 600_000), datetime(2015, 3, 8, 1, 0, 2, 500_000)), (None, None)],
+                                 "a timestamp_ntz, b timestamp_ntz")
+    a, b = F.col("a"), F.col("b")
+    assert [tuple(r) for r in rows.select(seconds_between(a, b), seconds_between(b, a)).collect()] == [(1, -1), (None, None)]
+
+
 def test_distance_is_the_same_both_ways(spark, sf001):
     trips = spark.read.parquet(f"{sf001}/trips.parquet")
     ends = [F.col(f"{end}_{axis}") for end in ("pickup", "dropoff") for axis in ("latitude", "longitude")]
